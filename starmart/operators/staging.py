@@ -6,6 +6,8 @@ cut to the column width and blank text becomes NULL; numbers take the staging ty
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,15 @@ EVENT_TEXT_COLUMNS = text_columns(STAGING_EVENTS)
 SONG_TEXT_COLUMNS = text_columns(STAGING_SONGS)
 
 
-def stage_events(listen_log: DataFrame, max_bytes: int = TEXT_WIDTH_BYTES) -> DataFrame:
+def stage_events(
+    listen_log: DataFrame, max_bytes: int = TEXT_WIDTH_BYTES, keep: Sequence[str] = ()
+) -> DataFrame:
     """Staging events from parsed log records (``listen_log`` shape).
 
     Repeated records stay repeated and the source file column is dropped. ``userId`` text
     becomes an int (blank is NULL; anything but an integer fails the job), the float
     ``registration`` becomes the equal bigint and ``ts`` epoch milliseconds become a UTC
-    ``timestamp_ntz``.
+    ``timestamp_ntz``. Columns named in ``keep`` are passed through unchanged.
     """
     user_id, bad_user = text_to_integer(F.col("userId"), "int")
     out = []
@@ -38,7 +42,7 @@ def stage_events(listen_log: DataFrame, max_bytes: int = TEXT_WIDTH_BYTES) -> Da
         else:
             c = F.col(name).cast(field.dataType)
         out.append(c.alias(name))
-    return listen_log.select(*out)
+    return listen_log.select(*out, *keep)
 
 
 def stage_songs(song_catalog: DataFrame, max_bytes: int = TEXT_WIDTH_BYTES) -> DataFrame:
