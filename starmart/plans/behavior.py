@@ -182,13 +182,16 @@ def listening_streaks(listen_log: DataFrame) -> DataFrame:
 
 def repeat_plays(listen_log: DataFrame) -> DataFrame:
     """Per known user: plays that repeat the song just played in the same session, and all
-    their plays. Sessions are split by clock hour for the previous-play lookup."""
+    their plays. Plays are ordered by time and item number; plays tied on both (copies
+    differing only in, say, the artist's spelling) are ordered by song and artist so the
+    count does not depend on task order. Sessions are split by clock hour for the
+    previous-play lookup."""
     plays = song_plays(listen_log).where(F.col("user_id").isNotNull())
     prev = with_previous(
         plays.select("user_id", "sessionId", "event_time", "itemInSession", "song", "artist"),
         keys=["user_id", "sessionId"],
-        order=[F.col("event_time"), F.col("itemInSession")],
-        order_names=["event_time", "itemInSession"],
+        order=[F.col("event_time"), F.col("itemInSession"), F.col("song"), F.col("artist")],
+        order_names=["event_time", "itemInSession", "song", "artist"],
         values=["song", "artist"],
         bucket=F.date_trunc("hour", "event_time"),
     )
