@@ -75,28 +75,42 @@ class TableStore:
     ) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored table.
 
-        ``bucket_by`` stores rows with equal keys together (hash buckets, one file per bucket
-        and writer); ``sort_by`` orders rows inside each bucket or file; ``partition_by``
-        writes one folder per value.
+        ``bucket_by`` stores rows with equal keys together (hash buckets registered in the
+        catalog, one file per bucket and writer); ``sort_by`` orders rows inside each bucket
+        or file; ``partition_by`` writes one folder per value. Tables without buckets are
+        plain Parquet folders, found again by path.
         """
-        writer_df = df
         if bucket_by:
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             # One shuffle into the bucket layout, so each task writes one file per bucket.
-            writer_df = df.repartition(n, bucket_by)
-            writer = writer_df.write.bucketBy(n, bucket_by)
+            writer = df.repartition(n, bucket_by).write.bucketBy(n, bucket_by)
             if sort_by:
                 writer = writer.sortBy(*sort_by)
-        else:
-            if sort_by:
-                writer_df = writer_df.sortWithinPartitions(*sort_by)
-            writer = writer_df.write
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.mode("overwrite").format("parquet").option("path", self.path(name)).saveAsTable(
+                self.qualified(name)
+            )
+            return self.read(name)
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer = writer.mode("overwrite").format("parquet").option("path", self.path(name))
-        writer.saveAsTable(self.qualified(name))
+        writer.parquet(self.path(name))
         return self.read(name)
 
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
+        """Overwrite only the partitions of ``name`` that ``df`` has rows for; other
+        partitions keep their files."""
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(self.path(name))
+        )
+
     def read(self, name: str) -> DataFrame:
         if self.spark.catalog.tableExists(self.qualified(name)):
             return self.spark.table(self.qualified(name))
