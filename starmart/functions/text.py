@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 # Width, in UTF-8 bytes, of every text column of the staging tables.
 TEXT_WIDTH_BYTES = 256
 
-# A value made only of white space (or nothing at all).
-_BLANK = r"^\s*$"
+# The white-space characters a blank value may consist of: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\x0b\x0c\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +39,7 @@ def truncate_utf8(col: Column | str, max_bytes: int = TEXT_WIDTH_BYTES) -> Colum
 
 def is_blank(col: Column | str) -> Column:
     """True for '' and whitespace-only text, NULL for NULL."""
-    return _col(col).rlike(_BLANK)
+    return F.trim(_col(col), F.lit(WHITESPACE)) == F.lit("")
 
 
 def blank_to_null(col: Column | str) -> Column:

@@ -12,13 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.convert import epoch_millis_to_timestamp, require, text_to_integer
-from starmart.functions.text import TEXT_WIDTH_BYTES, clean_text
+from starmart.functions.text import TEXT_WIDTH_BYTES, blank_to_null, truncate_utf8
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, text_columns
 
 EVENT_TEXT_COLUMNS = text_columns(STAGING_EVENTS)
 SONG_TEXT_COLUMNS = text_columns(STAGING_SONGS)
 
 
+def _cut_text(df: DataFrame, text_columns: Sequence[str], max_bytes: int) -> DataFrame:
+    """Cut text columns to the width in their own projection, so the blank test that
+    follows reads the cut value instead of recomputing it."""
+    return df.select(
+        *[truncate_utf8(F.col(c), max_bytes).alias(c) if c in text_columns else F.col(c) for c in df.columns]
+    )
+
+
 def stage_events(
     listen_log: DataFrame, max_bytes: int = TEXT_WIDTH_BYTES, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -29,12 +37,13 @@ def stage_events(
     ``registration`` becomes the equal bigint and ``ts`` epoch milliseconds become a UTC
     ``timestamp_ntz``. Columns named in ``keep`` are passed through unchanged.
     """
+    cut = _cut_text(listen_log.select(*STAGING_EVENTS.fieldNames(), *keep), EVENT_TEXT_COLUMNS, max_bytes)
     user_id, bad_user = text_to_integer(F.col("userId"), "int")
     out = []
     for field in STAGING_EVENTS.fields:
         name = field.name
         if name in EVENT_TEXT_COLUMNS:
-            c = clean_text(F.col(name), max_bytes)
+            c = blank_to_null(F.col(name))
         elif name == "userId":
             c = require(user_id, bad_user, "userId is not an integer")
         elif name == "ts":
@@ -42,7 +51,7 @@ def stage_events(
         else:
             c = F.col(name).cast(field.dataType)
         out.append(c.alias(name))
-    return listen_log.select(*out, *keep)
+    return cut.select(*out, *keep)
 
 
 def stage_songs(song_catalog: DataFrame, max_bytes: int = TEXT_WIDTH_BYTES) -> DataFrame:
@@ -51,12 +60,14 @@ def stage_songs(song_catalog: DataFrame, max_bytes: int = TEXT_WIDTH_BYTES) -> D
     ``num_songs`` is kept as text, ``year`` becomes an int (0 stays 0), text columns are cut
     and blank text becomes NULL; coordinates and duration stay doubles.
     """
+    cleaned = [c for c in SONG_TEXT_COLUMNS if c != "num_songs"]
+    cut = _cut_text(song_catalog.select(*STAGING_SONGS.fieldNames()), cleaned, max_bytes)
     out = []
     for field in STAGING_SONGS.fields:
         name = field.name
-        if name in SONG_TEXT_COLUMNS and name != "num_songs":
-            c = clean_text(F.col(name), max_bytes)
+        if name in cleaned:
+            c = blank_to_null(F.col(name))
         else:
             c = F.col(name).cast(field.dataType)
         out.append(c.alias(name))
-    return song_catalog.select(*out)
+    return cut.select(*out)

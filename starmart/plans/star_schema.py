@@ -22,7 +22,7 @@ from starmart.operators import star
 from starmart.operators.staging import stage_events, stage_songs
 from starmart.schemas import FACT_SONGPLAY
 from starmart.sources.store import TableStore
-from starmart.sources.tables import RawTables
+from starmart.sources.tables import RawTables, spread
 
 FACT_DATE_COLUMN = "start_date"
 
@@ -30,7 +30,7 @@ FACT_DATE_COLUMN = "start_date"
 def staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Staging events and staging songs from the parsed raw tables (not stored)."""
     raw = RawTables(spark, data_dir)
-    return stage_events(raw.listen_log), stage_songs(raw.song_catalog)
+    return stage_events(spread(raw.listen_log)), stage_songs(spread(raw.song_catalog))
 
 
 # ---------------------------------------------------------------- table writers
@@ -77,13 +77,13 @@ def write_dim_time(store: TableStore, times: DataFrame, buckets: int | None = No
 
 def stage_listen_log(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Typed, cleaned staging events, one row per log record; stored as staging_events."""
-    events = stage_events(RawTables(spark, data_dir).listen_log)
+    events = stage_events(spread(RawTables(spark, data_dir).listen_log))
     return write_staging_events(TableStore(spark, store_root), events)
 
 
 def stage_song_catalog(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Typed, cleaned staging songs, one row per song record; stored as staging_songs."""
-    songs = stage_songs(RawTables(spark, data_dir).song_catalog)
+    songs = stage_songs(spread(RawTables(spark, data_dir).song_catalog))
     return write_staging_songs(TableStore(spark, store_root), songs)
 
 
