@@ -78,44 +78,44 @@ def write_dim_time(store: TableStore, times: DataFrame, buckets: int | None = No
 def stage_listen_log(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Typed, cleaned staging events, one row per log record; stored as staging_events."""
     events = stage_events(spread(RawTables(spark, data_dir).listen_log))
-    return write_staging_events(TableStore(spark, store_root), events)
+    return write_staging_events(TableStore.for_source(spark, data_dir, store_root), events)
 
 
 def stage_song_catalog(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Typed, cleaned staging songs, one row per song record; stored as staging_songs."""
     songs = stage_songs(spread(RawTables(spark, data_dir).song_catalog))
-    return write_staging_songs(TableStore(spark, store_root), songs)
+    return write_staging_songs(TableStore.for_source(spark, data_dir, store_root), songs)
 
 
 def build_fact_songplay(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Distinct matched plays with a dense, repeatable key; stored as fact_songplay."""
     events, songs = staged(spark, data_dir)
     fact = star.fact_songplay(events, songs)
-    return write_fact_songplay(TableStore(spark, store_root), fact)
+    return write_fact_songplay(TableStore.for_source(spark, data_dir, store_root), fact)
 
 
 def build_dim_users(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Distinct known users with names, gender and level; stored bucketed by user_id."""
     events, _ = staged(spark, data_dir)
-    return write_dim_users(TableStore(spark, store_root), star.dim_users(events))
+    return write_dim_users(TableStore.for_source(spark, data_dir, store_root), star.dim_users(events))
 
 
 def build_dim_songs(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Distinct catalogue songs with an ID; stored bucketed by artist_id."""
     _, songs = staged(spark, data_dir)
-    return write_dim_songs(TableStore(spark, store_root), star.dim_songs(songs))
+    return write_dim_songs(TableStore.for_source(spark, data_dir, store_root), star.dim_songs(songs))
 
 
 def build_dim_artists(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Distinct catalogue artists named in the log; stored bucketed by artist_id."""
     events, songs = staged(spark, data_dir)
-    return write_dim_artists(TableStore(spark, store_root), star.dim_artists(events, songs))
+    return write_dim_artists(TableStore.for_source(spark, data_dir, store_root), star.dim_artists(events, songs))
 
 
 def build_dim_time(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Distinct event times with calendar parts; stored bucketed and sorted by start_time."""
     events, _ = staged(spark, data_dir)
-    return write_dim_time(TableStore(spark, store_root), star.dim_time(events))
+    return write_dim_time(TableStore.for_source(spark, data_dir, store_root), star.dim_time(events))
 
 
 def top_locations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

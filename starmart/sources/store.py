@@ -11,6 +11,7 @@ Lineage is cut with reliable checkpoints in the folder the session names in
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -49,19 +50,39 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _join(base, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:10]
+
+
 class TableStore:
-    """Named tables under one root folder, written with an explicit physical layout."""
+    """Named tables under one root folder, written with an explicit physical layout.
+
+    Each store registers its tables in its own catalog database (named after the root), so
+    two stores can hold tables of the same name without one shadowing the other.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = (root or _join(warehouse_root(spark), "starmart")).rstrip("/")
-        self.database = database
+        self.database = database or f"starmart_{_digest(self.root)}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+
+    @classmethod
+    def for_source(cls, spark: SparkSession, source: str, root: str | None = None) -> TableStore:
+        """The store for tables built from one source folder: ``root`` when given, else a
+        folder of the warehouse named after the source, so builds from different sources
+        never replace or merge into each other's tables."""
+        if root:
+            return cls(spark, root)
+        name = source.rstrip("/").split("/")[-1] or "source"
+        safe = "".join(ch if ch.isalnum() else "_" for ch in name)
+        return cls(spark, _join(warehouse_root(spark), "starmart", f"{safe}-{_digest(source)}"))
 
     def path(self, name: str) -> str:
         return _join(self.root, name)
 
     def qualified(self, name: str) -> str:
-        return f"{self.database}.{name}" if self.database else name
+        return f"{self.database}.{name}"
 
     def write(
         self,
