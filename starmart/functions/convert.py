@@ -9,8 +9,9 @@ independent of the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.text import is_blank, strip_whitespace
 
@@ -69,3 +70,29 @@ def known_user_id(col: Column | str) -> Column:
     ignored. Empty and any other text give NULL (visitors and malformed IDs)."""
     t = strip_whitespace(_col(col))
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+
+
+def coerce_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Convert text (or number) columns to the types of ``schema``, by column name, with
+    the load rules: integers accept digits and zero fractions ('39', '1540919166796.0'),
+    blank text is NULL, and any other value fails the job; timestamps are epoch
+    milliseconds; doubles must parse; text is kept as text."""
+    out = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        t = field.dataType
+        if isinstance(t, (T.IntegerType, T.LongType, T.TimestampNTZType)):
+            kind = "int" if isinstance(t, T.IntegerType) else "bigint"
+            value, bad = text_to_integer(c.cast("string"), kind)
+            value = require(value, bad, f"{field.name} holds a value that is not an integer")
+            if isinstance(t, T.TimestampNTZType):
+                value = epoch_millis_to_timestamp(value)
+            out.append(value.alias(field.name))
+        elif isinstance(t, T.DoubleType):
+            text = c.cast("string")
+            dbl = strip_whitespace(text).try_cast("double")
+            bad = text.isNotNull() & ~is_blank(text) & dbl.isNull()
+            out.append(require(F.when(~is_blank(text), dbl), bad, f"{field.name} is not a number").alias(field.name))
+        else:
+            out.append(c.cast(t).alias(field.name))
+    return df.select(*out)

@@ -42,12 +42,24 @@ def is_blank(col: Column | str) -> Column:
     return F.trim(_col(col), F.lit(WHITESPACE)) == F.lit("")
 
 
+def empty_as_null(col: Column | str) -> Column:
+    """Turn '' into NULL; white space is kept."""
+    return F.nullif(_col(col), F.lit(""))
+
+
 def blank_to_null(col: Column | str) -> Column:
     """Turn '' and whitespace-only text into NULL; other text is kept as is, untrimmed."""
     c = _col(col)
     return F.when(~is_blank(c), c)
 
 
+def truncate_columns(df, columns, max_bytes: int = TEXT_WIDTH_BYTES):
+    """Cut the named text columns of ``df`` to ``max_bytes`` UTF-8 bytes."""
+    return df.select(
+        *[truncate_utf8(F.col(c), max_bytes).alias(c) if c in columns else F.col(c) for c in df.columns]
+    )
+
+
 def clean_text(col: Column | str, max_bytes: int = TEXT_WIDTH_BYTES) -> Column:
     """Load-time text rule: cut to the column width, then blank text to NULL."""
     return blank_to_null(truncate_utf8(col, max_bytes))

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _join(root: str, *parts: str) -> str:
@@ -122,6 +123,30 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def reset_table(self, name: str, schema) -> DataFrame:
+        """Full refresh of one table: replace it with an empty table of ``schema``."""
+        return self.write(self.spark.createDataFrame([], schema), name)
+
+    def insert_select(self, df: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+        """Append the rows of ``df`` to table ``name``, its columns taken by position into
+        the listed ``columns``; table columns not listed are NULL."""
+        target = self.read(name)
+        renamed = df.toDF(*columns)
+        filled = renamed.select(
+            *[
+                (F.col(f.name) if f.name in columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in target.schema.fields
+            ]
+        )
+        filled.write.mode("append").parquet(self.path(name))
+        return self.read(name)
+
+    def write_sorted(self, df: DataFrame, name: str, key: str, partitions: int | None = None) -> DataFrame:
+        """Store rows in ``key`` order: range partitions (split by sampling, so a common key
+        value does not make one huge file) each sorted by ``key``."""
+        n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.write(df.repartitionByRange(n, key), name, sort_by=[key])
+
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         """Overwrite only the partitions of ``name`` that ``df`` has rows for; other
         partitions keep their files."""
