@@ -42,7 +42,7 @@ def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
     a, b = list(spark_rows), list(duck_rows)
     if not ordered:
         a, b = sorted(a, key=_key), sorted(b, key=_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
         assert len(x) == len(y), f"row {i}: widths differ {x} vs {y}"
         for u, v in zip(x, y):

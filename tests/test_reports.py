@@ -1,4 +1,4 @@
-"""Reports agree with their reference SQL on the sample tables and the odd tables."""
+"""Reports agree with their DuckDB statements on the sample tables and the odd tables."""
 
 from __future__ import annotations
 
@@ -18,17 +18,17 @@ WITH_SQL = sorted(
 ORDERED = {"top_songs", "top_artists_by_plays", "top_artists_by_listeners", "top_listeners"}
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         return f.read()
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_report_matches_reference_sql(spark, request, folder, name):
+def test_report_matches_expected_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     df = getattr(report_jobs, name)(spark, data_dir)
     got = rows_of_spark(df.orderBy("rank") if name in ORDERED else df)
-    want = rows_of_duck(duck_for(data_dir), reference_sql(name) if name not in ORDERED
-                        else reference_sql(name).rstrip().rstrip(";"))
+    want = rows_of_duck(duck_for(data_dir), expected_sql(name) if name not in ORDERED
+                        else expected_sql(name).rstrip().rstrip(";"))
     assert_same_rows(got, want, ordered=name in ORDERED)

@@ -1,4 +1,4 @@
-"""Star-schema jobs agree with their reference SQL on the sample tables and the odd tables
+"""Star-schema jobs agree with their DuckDB statements on the sample tables and the odd tables
 (nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ PLAIN = ["top_locations", "song_artist_join", "song_play_counts", "star_integrit
          "dangling_song_artists", "songs_never_played", "plays_by_release_decade"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         return f.read()
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
 @pytest.mark.parametrize("name", STORED + PLAIN)
-def test_job_matches_reference_sql(spark, scratch, request, folder, name):
+def test_job_matches_expected_sql(spark, scratch, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     job = getattr(jobs, name)
     if name in STORED:
@@ -35,4 +35,4 @@ def test_job_matches_reference_sql(spark, scratch, request, folder, name):
         df = job(spark, data_dir)
     con = duck_for(data_dir)
     ordered = name == "top_locations"
-    assert_same_rows(rows_of_spark(df), rows_of_duck(con, reference_sql(name)), ordered=ordered)
+    assert_same_rows(rows_of_spark(df), rows_of_duck(con, expected_sql(name)), ordered=ordered)
