@@ -29,7 +29,11 @@ def warehouse_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set under the warehouse only when none is named."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server side owns the checkpoint folder setting.
+        return spark.conf.get("spark.checkpoint.dir", None) or _join(warehouse_root(spark), "_checkpoints")
     current = sc.getCheckpointDir()
     if current:
         return current
