@@ -145,6 +145,10 @@ class TableStore:
         filled.write.mode("append").parquet(self.path(name))
         return self.read(name)
 
+    def write_distributed(self, df: DataFrame, name: str, key: str, buckets: int | None = None) -> DataFrame:
+        """Store rows with equal ``key`` together: hash buckets on ``key``, sorted inside."""
+        return self.write(df, name, bucket_by=key, buckets=buckets, sort_by=[key])
+
     def write_sorted(self, df: DataFrame, name: str, key: str, partitions: int | None = None) -> DataFrame:
         """Store rows in ``key`` order: range partitions (split by sampling, so a common key
         value does not make one huge file) each sorted by ``key``."""
