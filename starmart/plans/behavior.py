@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import week_monday
+from starmart.functions.calendar import hour_start, week_monday
 from starmart.functions.convert import epoch_millis_to_timestamp
 from starmart.operators.records import is_song_play, log_records, song_plays
 from starmart.operators.sequence import with_previous
@@ -67,7 +67,7 @@ def user_level_history(listen_log: DataFrame) -> DataFrame:
         order=[F.col("event_time"), F.col("level")],
         order_names=["event_time", "level"],
         values=["level"],
-        bucket=F.date_trunc("hour", "event_time"),
+        bucket=hour_start("event_time"),
     )
     starts = prev.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")))
     # One row per level change; a user has far fewer changes than records.
@@ -193,7 +193,7 @@ def repeat_plays(listen_log: DataFrame) -> DataFrame:
         order=[F.col("event_time"), F.col("itemInSession"), F.col("song"), F.col("artist")],
         order_names=["event_time", "itemInSession", "song", "artist"],
         values=["song", "artist"],
-        bucket=F.date_trunc("hour", "event_time"),
+        bucket=hour_start("event_time"),
     )
     is_repeat = (
         F.col("song").isNotNull()

@@ -112,6 +112,12 @@ def build_dim_artists(spark: SparkSession, data_dir: str, store_root: str | None
     return write_dim_artists(TableStore.for_source(spark, data_dir, store_root), star.dim_artists(events, songs))
 
 
+def dim_time_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension's rows, not stored."""
+    events, _ = staged(spark, data_dir)
+    return star.dim_time(events)
+
+
 def build_dim_time(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Distinct event times with calendar parts; stored bucketed and sorted by start_time."""
     events, _ = staged(spark, data_dir)

@@ -32,3 +32,25 @@ def test_report_matches_expected_sql(spark, request, folder, name):
     want = rows_of_duck(duck_for(data_dir), expected_sql(name) if name not in ORDERED
                         else expected_sql(name).rstrip().rstrip(";"))
     assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ["bot_like_users", "plays_by_hour", "user_listening_summary", "build_dim_time"])
+def test_times_do_not_move_with_the_session_zone(spark, sf_small, name):
+    """Results are UTC wall-clock values whatever the session time zone."""
+    from starmart.plans import star_schema
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        if name == "build_dim_time":
+            df = star_schema.dim_time_rows(spark, sf_small)
+            sql_dir = os.path.dirname(star_schema.__file__)
+        else:
+            df = getattr(report_jobs, name)(spark, sf_small)
+            sql_dir = SQL_DIR
+        got = rows_of_spark(df)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    with open(os.path.join(sql_dir, f"{name}.sql")) as f:
+        want = rows_of_duck(duck_for(sf_small), f.read())
+    assert_same_rows(got, want)
