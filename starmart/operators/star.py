@@ -118,15 +118,19 @@ def dim_time(events: DataFrame) -> DataFrame:
     return times.select("start_time", *calendar_parts("start_time"))
 
 
-def top_locations(fact: DataFrame, users: DataFrame, k: int = 5) -> DataFrame:
+def top_locations(fact: DataFrame, users: DataFrame | None, k: int = 5) -> DataFrame:
     """The ``k`` play locations with the most distinct known users.
 
     Fact rows count only when their user is in the users dimension (a NULL user never is);
     a NULL location is one group. A user with two levels counts once. Ties go to the
-    location in ascending order, NULL last.
+    location in ascending order, NULL last. Pass ``users=None`` when both tables come from
+    the same staged events: every non-NULL fact user then has a users row, so a NULL test
+    replaces the join.
     """
-    known = users.select("user_id").distinct()
-    plays = fact.join(known, "user_id", "left_semi")
+    if users is None:
+        plays = fact.where(F.col("user_id").isNotNull())
+    else:
+        plays = fact.join(users.select("user_id").distinct(), "user_id", "left_semi")
     # Two-level distinct count: (location, user) pairs first, so a heavy user is one row
     # per location and task before the shuffle.
     pairs = plays.select("location", "user_id").distinct()

@@ -127,7 +127,8 @@ def build_dim_time(spark: SparkSession, data_dir: str, store_root: str | None =
 def top_locations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The five play locations with the most distinct known listeners."""
     events, songs = staged(spark, data_dir)
-    return star.top_locations(star.fact_songplay_rows(events, songs), star.dim_users(events), k)
+    # The fact and users both come from these staged events, so no users join is needed.
+    return star.top_locations(star.fact_songplay_rows(events, songs), None, k)
 
 
 def song_artist_join(spark: SparkSession, data_dir: str) -> DataFrame:

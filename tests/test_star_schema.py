@@ -36,3 +36,12 @@ def test_job_matches_expected_sql(spark, scratch, request, folder, name):
     con = duck_for(data_dir)
     ordered = name == "top_locations"
     assert_same_rows(rows_of_spark(df), rows_of_duck(con, expected_sql(name)), ordered=ordered)
+
+
+def test_location_report_same_with_and_without_users_join(spark, sf_odd):
+    from starmart.operators import star
+
+    events, songs = jobs.staged(spark, sf_odd)
+    fact = star.fact_songplay_rows(events, songs)
+    joined = rows_of_spark(star.top_locations(fact, star.dim_users(events)))
+    assert joined == rows_of_spark(star.top_locations(fact, None))
