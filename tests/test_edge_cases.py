@@ -122,7 +122,8 @@ def test_loader_rules(spark, scratch):
     ]
     _write_lines(os.path.join(base, "a", "b", "c", "part.json"), records)
     with open(os.path.join(base, "a", "b", "c", "bad.json"), "w") as out:
-        out.write('{"title": "torn"\n{"title": "x", "year": "abc"}\n{"title": "y", "year": 1.5}\n')
+        out.write('{"title": "torn"\n{"title": "x", "year": "abc"}\n{"title": "y", "year": 1.5}\n'
+                  '{"title": "z", "year": " "}\n{"title": "v", "year": true}\n')
     schema = STAGING_SONGS
     good, bad = load_json_auto(spark, os.path.join(base, "a") + "/", schema)
     rows = {r["year"]: r["title"] for r in good.collect()}
@@ -131,7 +132,7 @@ def test_loader_rules(spark, scratch):
     assert rows[1] is None and rows[2] is None and rows[3] is None
     assert rows[4] == " a "
     assert rows[5] is None
-    assert bad.count() == 3
+    assert bad.count() == 5
     # A pretty-printed object three folders deep is one record.
     deep = os.path.join(base, "deep", "x", "y", "z", "song.json")
     os.makedirs(os.path.dirname(deep))
