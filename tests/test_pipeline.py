@@ -105,3 +105,24 @@ def test_events_by_day_round_trip(spark, scratch, sf_odd):
 
     back = TableStore(spark, root).read("events_by_day").drop("year", "month", "day")
     assert_same_rows(rows_of_spark(back), rows_of_spark(stage_events(RawTables(spark, sf_odd).listen_log)))
+
+
+def test_daily_merges_in_any_order_equal_one_merge(spark, scratch, sf_small):
+    import random
+
+    from starmart.operators.staging import stage_events
+    from starmart.sources.tables import RawTables
+
+    days = ["2025-11-06", "2025-11-09", "2025-11-10", "2025-11-11", "2025-11-12"]
+    shuffled = days[:]
+    random.Random(3).shuffle(shuffled)
+    root = os.path.join(scratch, "daily-users")
+    for d in shuffled + shuffled[:1]:
+        pipeline.merge_users_day(spark, sf_small, d, root)
+    daily = rows_of_spark(TableStore(spark, root).read("users_latest"))
+    assert daily
+    log = RawTables(spark, sf_small).listen_log
+    picked = log.where(F.substring("log_file", 18, 10).isin(days))
+    once = TableStore(spark, os.path.join(scratch, "daily-once"))
+    pipeline.upsert_users(once, stage_events(picked))
+    assert_same_rows(daily, rows_of_spark(once.read("users_latest")))
