@@ -77,3 +77,27 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     assert scan
     columns = scan[0].split("FileScan parquet [", 1)[1].split("]", 1)[0].split(",")
     assert sorted(c.split("#")[0] for c in columns) == ["firstName", "gender", "lastName", "level", "userId"]
+
+
+def test_bucketed_lookups_equal_plain_windows(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from starmart.operators.sequence import running_max, with_previous
+
+    rng = random.Random(5)
+    # Made-up rows for the test: a few keys, distinct times, random values and gaps.
+    rows, t = [], 0
+    for _ in range(400):
+        t += rng.randint(1, 5)
+        rows.append((rng.choice(["a", "b", "c", None]), t, rng.choice([None, 1, 2, 3]), rng.choice([None, t])))
+    df = spark.createDataFrame(rows, "k string, t long, v int, m long")
+    bucket = F.floor(F.col("t") / 7)
+    got = with_previous(df, ["k"], [F.col("t")], ["t"], ["v"], bucket).select("k", "t", "prev_v")
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.lag("v").over(w).alias("prev_v"))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+    got_max = running_max(df, ["k"], [F.col("t")], "m", bucket, "best").select("k", "t", "best")
+    want_max = df.select("k", "t", F.max("m").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("best"))
+    assert_same_rows(rows_of_spark(got_max), rows_of_spark(want_max))
