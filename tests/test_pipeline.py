@@ -126,3 +126,13 @@ def test_daily_merges_in_any_order_equal_one_merge(spark, scratch, sf_small):
     once = TableStore(spark, os.path.join(scratch, "daily-once"))
     pipeline.upsert_users(once, stage_events(picked))
     assert_same_rows(daily, rows_of_spark(once.read("users_latest")))
+
+
+def test_clean_log_matches_statement(spark, scratch, sf_odd):
+    from tests.conftest import duck_for
+    from tests.compare import rows_of_duck
+
+    got = pipeline.write_clean_log(spark, sf_odd, os.path.join(scratch, "clean"))
+    with open(os.path.join(os.path.dirname(pipeline.__file__), "write_clean_log.sql")) as f:
+        want = rows_of_duck(duck_for(sf_odd), f.read())
+    assert_same_rows(rows_of_spark(got), want)
