@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.convert import epoch_millis_to_timestamp, require, text_to_integer
+from starmart.functions.convert import epoch_millis_to_timestamp, text_to_integer
 from starmart.functions.text import TEXT_WIDTH_BYTES, blank_to_null, truncate_utf8
 from starmart.schemas import STAGING_EVENTS, STAGING_SONGS, text_columns
 
@@ -33,19 +33,20 @@ def stage_events(
     """Staging events from parsed log records (``listen_log`` shape).
 
     Repeated records stay repeated and the source file column is dropped. ``userId`` text
-    becomes an int (blank is NULL; anything but an integer fails the job), the float
+    becomes an int (blank text, and text that is not an integer, is NULL: an unknown user,
+    as for visitors), the float
     ``registration`` becomes the equal bigint and ``ts`` epoch milliseconds become a UTC
     ``timestamp_ntz``. Columns named in ``keep`` are passed through unchanged.
     """
     cut = _cut_text(listen_log.select(*STAGING_EVENTS.fieldNames(), *keep), EVENT_TEXT_COLUMNS, max_bytes)
-    user_id, bad_user = text_to_integer(F.col("userId"), "int")
+    user_id, _ = text_to_integer(F.col("userId"), "int")
     out = []
     for field in STAGING_EVENTS.fields:
         name = field.name
         if name in EVENT_TEXT_COLUMNS:
             c = blank_to_null(F.col(name))
         elif name == "userId":
-            c = require(user_id, bad_user, "userId is not an integer")
+            c = user_id
         elif name == "ts":
             c = epoch_millis_to_timestamp(F.col("ts"))
         else:

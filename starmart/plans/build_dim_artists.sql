@@ -18,7 +18,7 @@ WITH staging_events AS (
     CAST(status AS INTEGER) AS status,
     make_timestamp(ts * 1000) AS ts,
     CASE WHEN regexp_matches(CASE WHEN strlen(userAgent) <= 256 THEN userAgent ELSE left(userAgent, list_max(list_filter(range(0, length(userAgent) + 1), lambda i: strlen(left(userAgent, i)) <= 256))) END, '^\s*$') THEN NULL ELSE CASE WHEN strlen(userAgent) <= 256 THEN userAgent ELSE left(userAgent, list_max(list_filter(range(0, length(userAgent) + 1), lambda i: strlen(left(userAgent, i)) <= 256))) END END AS userAgent,
-    CASE WHEN regexp_matches(userId, '^\s*$') THEN NULL ELSE CAST(trim(userId) AS INTEGER) END AS userId
+    CASE WHEN TRY_CAST(trim(userId, ' \t\n\r') AS DECIMAL(38,6)) = floor(TRY_CAST(trim(userId, ' \t\n\r') AS DECIMAL(38,6))) THEN TRY_CAST(TRY_CAST(trim(userId, ' \t\n\r') AS DECIMAL(38,6)) AS INTEGER) END AS userId
   FROM listen_log
 ),
 staging_songs AS (

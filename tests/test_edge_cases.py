@@ -181,3 +181,15 @@ def test_reset_insert_and_sorted_write(spark, scratch):
     assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b")]
     sorted_rows = store.write_sorted(spark.range(100).select((F.col("id") * 7 % 100).alias("k")), "s", "k")
     assert sorted(r[0] for r in sorted_rows.collect()) == list(range(100))
+
+
+def test_staging_treats_malformed_user_ids_as_unknown(spark):
+    from starmart.operators.staging import stage_events
+    from starmart.schemas import LISTEN_LOG
+
+    # Made-up records for the test: a visitor, a malformed ID and a padded ID.
+    rows = [("", 1), ("n/a", 2), (" 7 ", 3), ("12", 4)]
+    full = [tuple([None] * 15 + [ts, None, uid, "f.json"]) for uid, ts in rows]
+    df = spark.createDataFrame(full, LISTEN_LOG)
+    got = {r["ts"].microsecond // 1000: r["userId"] for r in stage_events(df).collect()}
+    assert got == {1: None, 2: None, 3: 7, 4: 12}
