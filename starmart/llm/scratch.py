@@ -1,0 +1,26 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from starmart.sources.store import scratch_path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    This cuts the lineage: a lost executor costs no recomputation, and later steps all see
+    the same rows. The folder goes when the Spark application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    remove_on_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_on_exit(spark, path: str) -> None:
+    """Have Hadoop delete ``path``, a folder that this application made, when it ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
