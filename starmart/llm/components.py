@@ -1,0 +1,40 @@
+"""Connected components of a table of links, by Spark joins alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.llm.scratch import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest reachable node) for every node that occurs in
+    ``links`` (columns ``a`` and ``b``, both long).
+
+    Each round first gives every node the smallest label around it, then lets it take over the
+    label of that label, so chains shorten by at least half each time. Labels are combined
+    before they are shuffled, so a node with very many links is no hot spot. Rounds go on
+    until no label changes.
+    """
+    both = stored(
+        links.where("a <> b").select("a", "b").union(links.where("a <> b").select("b", "a")).distinct(), "links"
+    )
+    labels = stored(
+        both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels"
+    )
+    while True:
+        seen = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
+        around = labels.join(seen.agg(F.min("component").alias("near")), "node").select(
+            "node", F.col("component").alias("old"), F.least("component", "near").alias("via")
+        )
+        onward = labels.select(F.col("node").alias("via"), F.col("component").alias("far"))
+        moved = stored(
+            around.join(onward, "via", "left").select(
+                "node", "old", F.least("via", F.coalesce("far", "via")).alias("component")
+            ),
+            "labels",
+        )
+        labels = moved.select("node", "component")
+        if moved.where("old <> component").isEmpty():
+            return labels
