@@ -8,35 +8,41 @@ documents are looked up, and so is every line that speaks of a licence.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.license_texts import KNOWN_LICENSES
 
-#: Spellings that mean the same, as (pattern, replacement) on lower-case words.
-SAME_SPELLING = [
-    (r"\blicenc", "licens"),
-    (r"\bsub licens", "sublicens"),
-    (r"\bnon infring", "noninfring"),
-    (r"\bcopyright owner", "copyright holder"),
-    (r"\bmerchantib", "merchantab"),
-    (r"\bauthoris", "authoriz"),
-    (r"\bfavour", "favor"),
-    (r"\bwhilst\b", "while"),
-    (r"\bversion (\d)", "$1"),
-    (r"\bv(\d)", "$1"),
-]
+#: Spellings that mean the same, in lower-case words with single spaces between.
+SAME_SPELLING = {
+    " licenc": " licens",
+    " sub licens": " sublicens",
+    " non infring": " noninfring",
+    " copyright owner": " copyright holder",
+    " merchantib": " merchantab",
+    " authoris": " authoriz",
+    " favour": " favor",
+    " whilst ": " while ",
+    " version ": " ",
+}
 _COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright\b(?! notice| holder| owner)|\(c\)|©|all rights reserved)[^\n]*$"
-_LEAD_IN = r"^(?:th(?:is|e) \w+ is )?(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of the )?"
+_LEAD_IN = r"^ (?:th(?:is|e) \w+ is )?(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of the )?"
 
 
 def canonical_text(text: Column) -> Column:
     """Lower-case words with single spaces between, without copyright lines and lead-ins."""
-    out = F.regexp_replace(text, _COPYRIGHT_LINE, "")
-    out = F.trim(F.regexp_replace(F.lower(out), r"[^\p{L}\p{N}]+", " "))
-    for pattern, same in SAME_SPELLING:
-        out = F.regexp_replace(out, pattern, same)
-    return F.regexp_replace(out, _LEAD_IN, "")
+    # Plain searches tell the few texts that a pattern can concern.
+    marks = ("copyright", "(c)", "©", "all rights")
+    owned = reduce(or_, (F.lower(text).contains(mark) for mark in marks))
+    out = F.when(owned, F.regexp_replace(text, _COPYRIGHT_LINE, "")).otherwise(text)
+    out = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(out), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    for spelling, same in SAME_SPELLING.items():
+        out = F.replace(out, F.lit(spelling), F.lit(same))
+    out = F.when(out.contains(" under "), F.regexp_replace(out, _LEAD_IN, " ")).otherwise(out)
+    return F.trim(out)
 
 
 def known_digests(spark: SparkSession, licenses=KNOWN_LICENSES) -> DataFrame:
@@ -53,7 +59,9 @@ def find_licenses(docs: DataFrame, licenses=KNOWN_LICENSES) -> DataFrame:
     A null text has neither digest nor licence; one without letters or digits is no licence.
     Rows that repeat a doc_id give one row.
     """
-    speaks = F.filter(F.split("text", "\n"), lambda line: F.lower(line).rlike("licen[cs]e"))
+    speaks = F.filter(
+        F.when(F.lower("text").contains("licen"), F.split("text", "\n")), lambda line: F.lower(line).contains("licen")
+    )
     units = docs.select(
         "doc_id",
         F.explode(
