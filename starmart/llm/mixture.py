@@ -60,7 +60,9 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = np.array([int(n) * budget // total for n in counts.tolist()], dtype=np.int64)
+    # Twice the longest document is left to the programme, so that it has sums to choose from.
+    spread = max(0, budget - min(WINDOW_WORDS // 2, 2 * int(lengths.max())))
+    taken = np.array([int(n) * spread // total for n in counts.tolist()], dtype=np.int64)
     left = budget - int((lengths * taken).sum())
     order = np.argsort(-lengths)
     for i in order.tolist():
