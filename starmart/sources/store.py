@@ -1,9 +1,11 @@
 """Where jobs keep their tables and intermediate results.
 
 A :class:`TableStore` is a root folder on a shared filesystem (HDFS, an object store, or a
-local folder in tests) holding one folder per table. Tables are registered in the session
-catalog as external tables, so bucketed layouts are known to the planner and joins on the
-bucket key need no shuffle.
+local folder in tests) holding one folder per table. Every write of a table goes to a new
+version folder inside it, and the newest complete version is the table: jobs that write the
+same table at the same time do not disturb each other, and readers never see half a table.
+Bucketed versions are registered in the session catalog as external tables, so their layout is
+known to the planner and joins on the bucket key need no shuffle.
 
 Lineage is cut with reliable checkpoints in the folder the session names in
 ``spark.checkpoint.dir``; only where that is unset is a folder under the store root used.
@@ -12,6 +14,7 @@ Lineage is cut with reliable checkpoints in the folder the session names in
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -55,6 +58,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _join(base, f"{purpose}-{uuid.uuid4().hex}")
 
 
+#: Versions that this process wrote, oldest first, by table folder.
+_WRITTEN: dict[str, list[str]] = {}
+
+
 def _digest(text: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:10]
 
@@ -83,11 +90,38 @@ class TableStore:
         safe = "".join(ch if ch.isalnum() else "_" for ch in name)
         return cls(spark, _join(warehouse_root(spark), "starmart", f"{safe}-{_digest(source)}"))
 
-    def path(self, name: str) -> str:
-        return _join(self.root, name)
-
-    def qualified(self, name: str) -> str:
-        return f"{self.database}.{name}"
+    def _folder(self, path: str):
+        """Hadoop's filesystem and path object for ``path``."""
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()), target
+
+    def _children(self, path: str) -> list[str]:
+        fs, target = self._folder(path)
+        return sorted(f.getPath().getName() for f in fs.listStatus(target) if f.isDirectory()) if fs.exists(target) else []
+
+    def path(self, name: str) -> str | None:
+        """The folder of the newest complete version of table ``name``."""
+        for version in reversed(self._children(_join(self.root, name))):
+            fs, done = self._folder(_join(self.root, name, version, "_SUCCESS"))
+            if fs.exists(done):
+                return _join(self.root, name, version)
+        return None
+
+    def _new_version(self, name: str) -> str:
+        """A folder for the next version of ``name``. Of the versions that this process wrote,
+        the last two stay, for readers of the one before; older ones are removed."""
+        path = _join(self.root, name, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        written = _WRITTEN.setdefault(_join(self.root, name), [])
+        written.append(path)
+        while len(written) > 3:
+            fs, old = self._folder(written.pop(0))
+            fs.delete(old, True)
+        return path
+
+    def _registered(self, path: str) -> str:
+        """The catalog name of a bucketed version."""
+        name, version = path.split("/")[-2:]
+        return f"{self.database}.{name}_{version.replace('-', '_')}"
 
     def write(
         self,
@@ -106,6 +140,7 @@ class TableStore:
         or file; ``partition_by`` writes one folder per value. Tables without buckets are
         plain Parquet folders, found again by path.
         """
+        path = self._new_version(name)
         if bucket_by:
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             # One shuffle into the bucket layout, so each task writes one file per bucket.
@@ -114,17 +149,13 @@ class TableStore:
                 writer = writer.sortBy(*sort_by)
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.mode("overwrite").format("parquet").option("path", self.path(name)).saveAsTable(
-                self.qualified(name)
-            )
+            writer.format("parquet").option("path", path).saveAsTable(self._registered(path))
             return self.read(name)
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        writer = out.write.mode("overwrite")
+        writer = out.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(path)
         return self.read(name)
 
     def reset_table(self, name: str, schema) -> DataFrame:
@@ -142,9 +173,21 @@ class TableStore:
                 for f in target.schema.fields
             ]
         )
-        filled.write.mode("append").parquet(self.path(name))
+        path = self.path(name)
+        if self.spark.catalog.tableExists(self._registered(path)):
+            filled.write.insertInto(self._registered(path))
+        else:
+            filled.write.mode("append").partitionBy(*self._partition_columns(path)).parquet(path)
         return self.read(name)
 
+    def _partition_columns(self, path: str) -> list[str]:
+        """The columns that a version's folders are named after, outermost first."""
+        columns = []
+        while named := [c for c in self._children(path) if "=" in c]:
+            columns.append(named[0].split("=")[0])
+            path = _join(path, named[0])
+        return columns
+
     def write_distributed(self, df: DataFrame, name: str, key: str, buckets: int | None = None) -> DataFrame:
         """Store rows with equal ``key`` together: hash buckets on ``key``, sorted inside."""
         return self.write(df, name, bucket_by=key, buckets=buckets, sort_by=[key])
@@ -155,26 +198,32 @@ class TableStore:
         n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return self.write(df.repartitionByRange(n, key), name, sort_by=[key])
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
-        """Overwrite only the partitions of ``name`` that ``df`` has rows for; other
-        partitions keep their files."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
+    def replace_partitions(
+        self, df: DataFrame, name: str, partition_by: Sequence[str], covered: Sequence[Sequence[object]] = ()
+    ) -> None:
+        """Overwrite only the partitions of ``name`` that ``df`` has rows for, and empty those
+        of the ``covered`` value lists that it has none for; other partitions keep their files."""
+        path = self.path(name)
+        if path is None:
+            self.write(df, name, partition_by=partition_by)
+            return
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        for values in covered:
+            here = df
+            for column, value in zip(partition_by, values):
+                here = here.where(F.col(column).eqNullSafe(F.lit(value)))
+            folder = _join(path, *(f"{c}={v}" for c, v in zip(partition_by, values)))
+            fs, target = self._folder(folder)
+            if fs.exists(target) and here.isEmpty():
+                here.drop(*partition_by).write.mode("overwrite").parquet(folder)
 
     def read(self, name: str) -> DataFrame:
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            return self.spark.table(self.qualified(name))
-        return self.spark.read.parquet(self.path(name))
+        path = self.path(name)
+        if path is None:
+            raise ValueError(f"{self.root} holds no table {name}")
+        if self.spark.catalog.tableExists(self._registered(path)):
+            return self.spark.table(self._registered(path))
+        return self.spark.read.parquet(path)
 
     def exists(self, name: str) -> bool:
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            return True
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:
-            return False
+        return self.path(name) is not None

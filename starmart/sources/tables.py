@@ -8,7 +8,6 @@ The folder holds ``listen_log`` and ``song_catalog`` (records as a JSON reader y
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class RawTables:
@@ -41,21 +40,3 @@ class RawTables:
     @property
     def log_jsonpaths(self) -> DataFrame:
         return self.table("log_jsonpaths")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input arrives in fewer splits than there are
-    cores (a few large unsplittable files), before CPU-heavy per-row work such as JSON
-    parsing. With many input files, as on a cluster, the input is left as it is."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the cluster context (Spark Connect) keep the
-        # input as it is.
-        return df
-    if splits < cores:
-        # Hash on the row's position in its input split: cheap, even, and the same on a
-        # task retry (round-robin would sort every row first to stay repeatable).
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
