@@ -80,7 +80,7 @@ class BytePairCoder:
     """Encodes text to token ids and back; ``ranks`` is the content of a rank file."""
 
     #: Pre-tokens whose ids are remembered; all are forgotten when there are more.
-    REMEMBERED = 500_000
+    REMEMBERED = 300_000
 
     def __init__(self, ranks: bytes):
         pairs = [line.split() for line in ranks.splitlines() if line]
@@ -132,7 +132,7 @@ class BytePairCoder:
         """Encode and decode the given distinct pre-tokens: from now on ``ids_of`` has their
         ids, in decimal with single spaces between, and ``bytes_of`` what these ids stand for."""
         if len(self.ids_of) > self.REMEMBERED:
-            self.ids_of, self.bytes_of = {}, {}
+            self.forget()
         new = [p for p in pieces if p not in self.ids_of]
         raw = [p.encode() for p in new]
         for piece, word, number in zip(new, raw, self.table.find(_hashes(raw)).tolist()):
@@ -141,6 +141,9 @@ class BytePairCoder:
             self.ids_of[piece] = " ".join(map(str, ids))
             self.bytes_of[piece] = self.decode(ids)
 
+    def forget(self) -> None:
+        self.ids_of, self.bytes_of = {}, {}
+
     def encode(self, text: str) -> list[int]:
         pieces = SPLIT.findall(text)
         self.resolve(set(pieces))
@@ -204,6 +207,7 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
                 ],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        coder.forget()  # the worker lives on, perhaps for other work
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return docs.select("doc_id", "text").mapInArrow(run, schema)

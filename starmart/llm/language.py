@@ -75,7 +75,7 @@ def _small_blocks(column: pa.Array):
     """Blocks of few texts, as each text takes a whole row of features; ``lo`` and ``hi``
     count from the start of the column."""
     for at in range(0, len(column), 256):
-        for texts in text_blocks(column.slice(at, 256)):
+        for texts in text_blocks(column.slice(at, 256), 1 << 19):
             yield texts._replace(lo=at + texts.lo, hi=at + texts.hi)
 
 

@@ -1,7 +1,7 @@
 """Words, lines and word windows of many texts at once, as numpy arrays.
 
-Texts are read straight from Arrow buffers as UTF-8 bytes and worked on in blocks of a few
-megabytes, so memory does not follow the number of rows in an Arrow batch. A word is a
+Texts are read straight from Arrow buffers as UTF-8 bytes and worked on in blocks of about a
+megabyte, so memory does not follow the number of rows in an Arrow batch. A word is a
 longest run of bytes other than space, tab, line feed, vertical tab, form feed and carriage
 return. Spans are compared by 64-bit hashes that are the same in every process.
 """
@@ -55,7 +55,7 @@ class Texts(NamedTuple):
     bounds: np.ndarray
 
 
-def text_blocks(column: pa.Array, limit: int = 2 * BLOCK) -> Iterator[Texts]:
+def text_blocks(column: pa.Array, limit: int = BLOCK) -> Iterator[Texts]:
     """Cut a text column into runs of whole texts of about ``limit`` bytes; a longer text
     comes alone. A null is an empty text."""
     if column.null_count:
