@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import hour_start, week_monday
 from starmart.functions.convert import epoch_millis_to_timestamp
-from starmart.operators.records import is_song_play, log_records, song_plays
+from starmart.operators.records import is_song_play, log_records, song_plays, with_user_and_time
 from starmart.operators.sequence import with_previous
 
 CANCELLATION_PAGE = "Cancellation Confirmation"
@@ -80,23 +80,48 @@ def user_level_history(listen_log: DataFrame) -> DataFrame:
     )
 
 
+def first_paid_after_free(records: DataFrame) -> DataFrame:
+    """``user_id`` and ``paid_ts``, the first 'paid' time at or after the user's first 'free'
+    time, for users who have one.
+
+    Each (user, date) is summarised first, which settles every date but that of the first free
+    record. Only that date's records are looked at again, so no account is joined whole.
+    """
+    free, paid = F.col("level") == "free", F.col("level") == "paid"
+    days = (
+        records.where(free | paid)
+        .groupBy("user_id", "date")
+        .agg(F.min(F.when(free, F.col("ts"))).alias("free_ts"), F.min(F.when(paid, F.col("ts"))).alias("paid_ts"))
+    )
+    first_free = (
+        days.where(F.col("free_ts").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min("free_ts").alias("first_free_ts"), F.min("date").alias("free_date"))
+    )
+    later = days.join(first_free, "user_id").where(
+        (F.col("date") > F.col("free_date")) & F.col("paid_ts").isNotNull()
+    )
+    same_date = (
+        records.where(paid)
+        .select("user_id", "date", "ts")
+        .join(first_free.withColumnRenamed("free_date", "date"), ["user_id", "date"])
+        .where(F.col("ts") >= F.col("first_free_ts"))
+    )
+    found = later.select("user_id", "paid_ts").union(same_date.select("user_id", "ts"))
+    return found.groupBy("user_id").agg(F.min("paid_ts").alias("paid_ts"))
+
+
 def upgrade_conversions(listen_log: DataFrame) -> DataFrame:
     """Known users with a 'paid' record after a 'free' one: the first such paid time, the
     registration time and whole days between them.
 
     With records ordered by time and then level ('free' before 'paid'), a paid record
-    follows some free record exactly when its time is at or after the user's first free
-    time, so two aggregations and a join replace a per-user scan.
+    follows some free record exactly when its time is at or after the user's first free time.
     """
-    records = _known_timed(listen_log)
-    first_free = records.where(F.col("level") == "free").groupBy("user_id").agg(
-        F.min("ts").alias("first_free_ts")
-    )
-    paid = records.where(F.col("level") == "paid").select("user_id", "ts")
-    after = paid.join(first_free, "user_id").where(F.col("ts") >= F.col("first_free_ts"))
-    first_paid = after.groupBy("user_id").agg(F.min("ts").alias("paid_ts"))
+    first_paid = first_paid_after_free(_known_timed(listen_log))
+    # Copies of a record cannot change a minimum, so the log is not de-duplicated for it.
     registered = (
-        log_records(listen_log)
+        with_user_and_time(listen_log.select("userId", "ts", "registration"))
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.min("registration").cast("bigint").alias("reg_ms"))
@@ -112,22 +137,44 @@ def upgrade_conversions(listen_log: DataFrame) -> DataFrame:
 
 def churned_users(listen_log: DataFrame) -> DataFrame:
     """Known users who confirmed a cancellation: when, at what level, and their plays and
-    active days before it."""
+    active days before it.
+
+    Days before that of the cancellation count by their (user, date) summary; only the day
+    itself is looked at record by record.
+    """
     records = _known_timed(listen_log)
     cancels = records.where(F.col("page") == CANCELLATION_PAGE)
-    first = cancels.groupBy("user_id").agg(F.min("ts").alias("churn_ts"))
-    level = (
-        cancels.join(first, "user_id")
-        .where(F.col("ts") == F.col("churn_ts"))
-        .groupBy("user_id", "churn_ts")
-        .agg(F.max("level").alias("level_at_churn"))
-    )
-    before = records.join(first, "user_id").where(F.col("ts") < F.col("churn_ts"))
-    history = before.groupBy("user_id").agg(
-        F.count(F.when(is_song_play(), True)).alias("plays_before"),
-        F.countDistinct("date").alias("active_days"),
-    )
-    out = level.join(history, "user_id", "left")
+    first = (
+        cancels.groupBy("user_id", "ts")
+        .agg(F.max("level").alias("level"))
+        .groupBy("user_id")
+        .agg(F.min(F.struct("ts", "level")).alias("c"))
+        .select(
+            "user_id",
+            F.col("c.ts").alias("churn_ts"),
+            F.col("c.level").alias("level_at_churn"),
+            F.to_date(epoch_millis_to_timestamp("c.ts")).alias("churn_date"),
+        )
+    )
+    plays = F.count(F.when(is_song_play(), True)).alias("plays")
+    ends = first.select("user_id", "churn_ts", "churn_date")
+    earlier = (
+        records.groupBy("user_id", "date")
+        .agg(plays)
+        .join(ends, "user_id")
+        .where(F.col("date") < F.col("churn_date"))
+        .select("user_id", "date", "plays")
+    )
+    last_date = (
+        records.join(ends.withColumnRenamed("churn_date", "date"), ["user_id", "date"])
+        .where(F.col("ts") < F.col("churn_ts"))
+        .groupBy("user_id", "date")
+        .agg(plays)
+    )
+    history = earlier.union(last_date).groupBy("user_id").agg(
+        F.sum("plays").alias("plays_before"), F.count(F.lit(1)).alias("active_days")
+    )
+    out = first.join(history, "user_id", "left")
     return out.select(
         "user_id",
         epoch_millis_to_timestamp("churn_ts").alias("churned_at"),

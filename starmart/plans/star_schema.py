@@ -153,34 +153,34 @@ def song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _orphans(refs: DataFrame, key: str, dim: DataFrame, dim_key: str, check: str) -> DataFrame:
-    """Count rows of ``refs`` whose non-NULL ``key`` is absent from ``dim``; the references
-    are first counted per key, so the anti-join shuffles one row per key and task."""
-    per_key = refs.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    keys = dim.select(F.col(dim_key).alias("_k")).distinct()
-    missing = per_key.join(keys, per_key[key] == keys["_k"], "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows")).select(
-        F.lit(check).alias("check"), "rows"
-    )
+def _references(df: DataFrame, **columns: str) -> DataFrame:
+    """(check, key) for each given column of ``df``, named after its check, in one pass."""
+    pairs = [F.struct(F.lit(k).alias("check"), F.col(c).cast("string").alias("key")) for k, c in columns.items()]
+    return df.select(F.explode(F.array(*pairs)).alias("r")).select("r.*")
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of star references that point at no dimension row, one row per check."""
+    """Counts of star references that point at no dimension row, one row per check.
+
+    The fact is built once; its references are counted per key before they meet the
+    dimensions' keys.
+    """
     events, songs = staged(spark, data_dir)
-    fact = star.fact_songplay_rows(events, songs)
-    users, dsongs = star.dim_users(events), star.dim_songs(songs)
-    artists, times = star.dim_artists(events, songs), star.dim_time(events)
-    checks = [
-        _orphans(fact, "user_id", users, "user_id", "fact_user"),
-        _orphans(fact, "song_id", dsongs, "song_id", "fact_song"),
-        _orphans(fact, "artist_id", artists, "artist_id", "fact_artist"),
-        _orphans(fact, "start_time", times, "start_time", "fact_time"),
-        _orphans(dsongs, "artist_id", artists, "artist_id", "song_artist"),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    fact, dsongs = star.fact_songplay_rows(events, songs), star.dim_songs(songs)
+    checks = {"fact_user": "user_id", "fact_song": "song_id", "fact_artist": "artist_id", "fact_time": "start_time"}
+    references = _references(fact, **checks).union(_references(dsongs, song_artist="artist_id"))
+    per_key = references.where(F.col("key").isNotNull()).groupBy("check", "key").agg(F.count(F.lit(1)).alias("n"))
+    present = (
+        _references(star.dim_users(events), fact_user="user_id")
+        .union(_references(dsongs, fact_song="song_id"))
+        .union(_references(star.dim_artists(events, songs), fact_artist="artist_id", song_artist="artist_id"))
+        .union(_references(star.dim_time(events), fact_time="start_time"))
+        .distinct()
+    )
+    missing = per_key.join(present, ["check", "key"], "left_anti").select("check", "n")
+    # A check without a missing reference has its row too.
+    every = spark.createDataFrame([(c, 0) for c in (*checks, "song_artist")], "check string, n bigint")
+    return missing.union(every).groupBy("check").agg(F.sum("n").alias("rows"))
 
 
 def dangling_song_artists(spark: SparkSession, data_dir: str) -> DataFrame:
