@@ -24,7 +24,8 @@ def _without(docs: DataFrame, judged: DataFrame, purpose: str) -> DataFrame:
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are too short, repeat themselves or read unlike their language."""
-    return _without(docs, fertility.judge_texts(docs, fertility.read_model()), "poor")
+    good = fertility.good_documents(spark, sf_dir)
+    return _without(docs, fertility.judge_texts(docs, fertility.read_model(), good), "poor")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

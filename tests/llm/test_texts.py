@@ -108,6 +108,29 @@ def test_junk_of_few_tokens_is_rejected_and_prose_kept(spark):
     assert not kept & {900, 901, 902}
 
 
+def test_neither_copies_nor_junk_move_what_is_usual(spark):
+    model = fertility.read_model()
+
+    def kept(rows, good=None):
+        data = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        known = None if good is None else spark.createDataFrame([(k,) for k in good], "doc_id long")
+        return {r.doc_id for r in fertility.judge_texts(data, model, known).where("kept").collect()}
+
+    sound = [(k, " ".join(random.Random(k).choices(PROSE, k=150 + k % 90)), "en") for k in range(100)]
+    # Every word equally often, so these copies have more entropy than the other texts.
+    level = sorted(set(PROSE)) * 5
+    random.Random(1).shuffle(level)
+    copies = [(1000 + k, " ".join(level), "en") for k in range(300)]
+    assert len(kept(sound + copies) & set(range(100))) >= 98
+    # Made-up junk, more of it than sound text, and one junk text longer than all others.
+    junk = [(2000 + k, " ".join(w.upper() + "!!" for w in random.Random(k).choices(PROSE[:9], k=65)), "en") for k in range(200)]
+    junk.append((3000, " ".join(random.Random(7).choices(("aa!!", "bb!!", "cc!!"), k=3)) + " " + " ".join(
+        f"{w}!! #" for w in random.Random(8).choices(PROSE[:9], k=3000)), "en"))
+    found = kept(sound + junk, range(0, 100, 2))
+    assert len(found & set(range(100))) >= 98
+    assert not found - set(range(100))
+
+
 def brute_components(rows, percent=85):
     sets = {}
     for doc_id, text, *_ in rows:
