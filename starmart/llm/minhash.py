@@ -9,7 +9,12 @@ Texts with equal shingle sets are one class from the start, so copies never meet
 In each bucket one class is the centre and every other class is compared with it alone: a
 bucket of n classes gives n - 1 pairs. Every pair is confirmed on the full shingle sets. The
 classes of a bucket that still holds several components are dealt anew into narrower buckets
-with other centres, until no more components meet.
+with other centres, as long as that finds links. Two classes that were never compared may still
+be alike, so those left in buckets of several components are joined exactly at the end.
+
+That join rests on one order of all shingles, rare ones first. Sets that overlap enough have their
+first common shingle early in both, so only the beginnings of the sets meet, and what thousands
+of texts have in common stands further back.
 """
 
 from __future__ import annotations
@@ -31,6 +36,9 @@ MIN_PERCENT = 85
 #: 25 bands of 5 bins: two texts at the threshold miss every bucket once in 10 million.
 BINS, BANDS, ROWS = 128, 25, 5
 
+#: Shingles are counted in this many slots to tell common ones from rare ones.
+SLOTS = 1 << 18
+
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
 _LENDERS = np.array([np.random.default_rng(7000 + i).permutation(BINS) for i in range(BINS)])
 _ROW = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
@@ -135,6 +143,81 @@ def _joint_bands(classes: DataFrame) -> DataFrame:
     return classes.select("node", F.explode(F.array(*both)).alias("slot")).select("node", "slot.*")
 
 
+def _slot(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles.view(np.uint64)) >> np.uint64(46)).astype(np.int64)
+
+
+def _slot_counts(sets: DataFrame) -> np.ndarray:
+    """How often the shingles of each slot occur in ``sets``."""
+
+    def run(batches):
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            counts += np.bincount(_slot(batch.column("shingles").flatten().to_numpy()), minlength=SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    found = sets.select("shingles").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _beginnings(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The first shingles of each set (node, component, shingles), rare ones first: as many as must
+    hold one in common with any set that overlaps enough. ``narrow`` marks those that suffice
+    towards sets of the same size or larger ones."""
+    counts = _slot_counts(sets)
+
+    def run(batches):
+        for batch in batches:
+            sizes = batch.column("shingles").value_lengths().to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            shingles = batch.column("shingles").flatten().to_numpy()
+            firsts, narrow = [], []
+            for start, size in zip(starts.tolist(), sizes.tolist()):
+                own = shingles[start : start + size]
+                most = size + 1 - -(-min_percent * size // 100)
+                firsts.append(own[np.lexsort((own, counts[_slot(own)]))[:most]])
+                narrow.append(np.arange(most) < size + 1 - -(-2 * min_percent * size // (100 + min_percent)))
+            lengths = np.fromiter(map(len, firsts), np.int64, len(firsts))
+            if not len(lengths):
+                continue
+            each = [np.repeat(batch.column(k).to_numpy(), lengths) for k in ("node", "component")]
+            each += [np.repeat(sizes.astype(np.int64), lengths), np.concatenate([np.arange(n) for n in lengths.tolist()])]
+            each += [np.concatenate(firsts), np.concatenate(narrow)]
+            names = ["node", "component", "size", "place", "shingle", "narrow"]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in each], names)
+
+    return sets.select("node", "component", "shingles").mapInArrow(
+        run, "node long, component long, size long, place long, shingle long, narrow boolean"
+    )
+
+
+def _overlapping_pairs(sets: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs (a, b) of ``sets`` (node, component, shingles) in different components that may
+    overlap enough; every pair that does is among them."""
+    first = stored(_beginnings(sets, min_percent), "beginnings")
+    # Members of the component that holds most of a shingle's sets need not meet each other.
+    held = first.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+    main = held.agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("several"))
+    main = main.where("several > 1").select("shingle", F.col("main.component").alias("main"))
+    met = stored(first.join(main, "shingle").withColumn("minor", F.expr("component <> main")).drop("main"), "met")
+
+    def joined(small: DataFrame, large: DataFrame) -> DataFrame:
+        needed = F.expr(f"{min_percent} * (s.size + l.size)")
+        ahead = F.expr("least(s.size - s.place, l.size - l.place)")
+        return (
+            small.alias("s")
+            .join(large.alias("l"), F.expr("s.shingle = l.shingle and s.component <> l.component and s.size <= l.size"))
+            .where((100 + min_percent) * ahead >= needed)
+            .select(F.expr("least(s.node, l.node) a"), F.expr("greatest(s.node, l.node) b"))
+        )
+
+    pairs = joined(met.where("narrow and minor"), met).union(joined(met.where("narrow and not minor"), met.where("minor")))
+    return pairs.distinct()
+
+
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``
     (doc_id, text).
@@ -160,14 +243,19 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     components = connected_components(links)
     # Members that their centre did not reach may still be linked with each other.
     left = _mixed_nodes(buckets, components)
-    buckets, turn = _shared(_joint_bands(classes.join(left, "node", "left_semi"))), 0
+    joint, turn = _shared(_joint_bands(classes.join(left, "node", "left_semi"))), 0
     while True:
         turn += 1
-        found = stored(_confirmed(_star_pairs(buckets, components, turn), sets, min_percent), "found")
+        found = stored(_confirmed(_star_pairs(joint, components, turn), sets, min_percent), "found")
         if found.isEmpty():
             break
         links = links.union(found)
         components = connected_components(links)
+    apart = sets.join(_mixed_nodes(buckets, components), "node", "left_semi").join(components, "node", "left")
+    apart = stored(apart.withColumn("component", F.coalesce("component", "node")), "apart")
+    found = stored(_confirmed(_overlapping_pairs(apart, min_percent), sets, min_percent), "found")
+    if not found.isEmpty():
+        components = connected_components(links.union(found))
 
     members = worded.join(classes.select("set_key", "node"), "set_key").join(components, "node", "left")
     members = members.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))

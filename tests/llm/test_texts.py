@@ -167,6 +167,20 @@ def test_chains_of_near_copies_form_one_group(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_components(rows)
 
 
+def test_a_near_copy_is_found_among_many_texts_of_one_template(spark):
+    # 300 words, of which the last 26 are each text's own: 84% alike. Every twentieth text has a
+    # twin that differs from it in the last 22 words only: 86% alike.
+    template, rows = " ".join(f"word{i}" for i in range(274)), []
+    for k in range(600):
+        own = [f"own{k}x{i}" for i in range(26)]
+        rows.append((k, " ".join([template, *own])))
+        if k % 20 == 0:
+            rows.append((1000 + k, " ".join([template, *own[:4], *(f"twin{k}x{i}" for i in range(22))])))
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = {k: k - 1000 if k >= 1000 else k for k, _ in rows}
+    assert {r.doc_id: r.component_id for r in found.collect()} == expected
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, docs, no_docs):
     rows = [(k, prose(k, 5 + k * 13 % 97), "abcd"[min(k % 7, 3)]) for k in range(400)]
     data = spark.createDataFrame(rows, "doc_id long, text string, source string")
