@@ -1,4 +1,27 @@
-"""Known licences by SPDX identifier: full texts without their copyright lines, and notices."""
+"""Known licences by SPDX identifier: full texts without their copyright lines, and notices.
+
+Long licences are files in ``full_licenses``, named by their identifier.
+"""
+
+from __future__ import annotations
+
+import os
+
+_FOLDER = os.path.join(os.path.dirname(os.path.abspath(__file__)), "full_licenses")
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """Each file as it is, without the advice that may follow the terms, and with older links."""
+    found = []
+    for name in sorted(os.listdir(_FOLDER)):
+        with open(os.path.join(_FOLDER, name), encoding="utf-8") as f:
+            text = f.read()
+        terms, end, _ = text.partition(_END)
+        for form in (text, terms + end, terms):
+            found += [(name.removesuffix(".txt"), form), (name.removesuffix(".txt"), form.replace("https://", "http://"))]
+    return list(dict.fromkeys(found))
+
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -88,4 +111,5 @@ KNOWN_LICENSES = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
+    *_full_texts(),
 ]
