@@ -61,8 +61,13 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     if budget >= total:
         return counts.copy()
     # Twice the longest document is left to the programme, so that it has sums to choose from.
-    spread = max(0, budget - min(WINDOW_WORDS // 2, 2 * int(lengths.max())))
-    taken = np.array([int(n) * spread // total for n in counts.tolist()], dtype=np.int64)
+    # What rounding leaves of one length goes on to the next longer one, so that rare lengths get
+    # their share together; the words then differ from ``spread`` by one document at most.
+    spread = max(0, budget - 2 * int(lengths.max()))
+    taken, seen = np.zeros(len(counts), dtype=np.int64), 0
+    for i in np.argsort(lengths).tolist():
+        before, seen = seen, seen + int(counts[i])
+        taken[i] = seen * spread // total - before * spread // total
     left = budget - int((lengths * taken).sum())
     order = np.argsort(-lengths)
     for i in order.tolist():

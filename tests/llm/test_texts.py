@@ -213,6 +213,16 @@ def test_length_fitting_finds_exact_sums():
     assert (mixture.fit_lengths(np.array([3, 5]), np.array([100, 100]), 401) * [3, 5]).sum() == 401
 
 
+def test_lengths_that_occur_once_get_their_share():
+    import numpy as np
+
+    lengths = np.random.default_rng(1).permutation(np.arange(20, 1020))
+    taken = mixture.fit_lengths(lengths, np.ones(1000, np.int64), int(lengths.sum()) // 2)
+    assert (taken * lengths).sum() == lengths.sum() // 2
+    for low in range(20, 1020, 250):
+        assert 0.45 < taken[(lengths >= low) & (lengths < low + 250)].mean() < 0.55
+
+
 def test_shards_are_level_and_keep_equal_texts_together(spark, docs, no_docs):
     rows = [(k, prose(k % 900, 30 + k % 50)) for k in range(1200)]
     for data in (spark.createDataFrame(rows, "doc_id long, text string"), docs):
