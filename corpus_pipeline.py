@@ -29,9 +29,8 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language is recognised."""
-    found = language.identify_languages(docs)
-    return _without(docs, found.withColumn("kept", F.col("lang_pred") != language.UNKNOWN), "unknown")
+    """Drop texts in which no language is recognised, or none with a fair score."""
+    return _without(docs, language.recognised(docs), "unknown")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

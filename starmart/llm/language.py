@@ -27,6 +27,9 @@ TRAINING_TEXTS = 800
 #: A label on fewer texts is not learned.
 MIN_TEXTS = 5
 UNKNOWN = "und"
+#: A text is in a language if it scores this share of what all but a few (the second, as a share)
+#: of the labelled texts of that language score that no model was fitted on.
+FAIR_SCORE, FEW = 0.9, 0.005
 
 #: ISO 639-1 codes by language family; a code not listed is a family of its own.
 FAMILIES = {
@@ -219,13 +222,29 @@ def held_out() -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
 
 
+def _fit_on_labelled(docs: DataFrame) -> LanguageModel | None:
+    return fit_languages(docs.where(~held_out() & F.col("lang").isNotNull()).select("doc_id", "lang", "text"))
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Fit on the documents that are labelled and not held out; predict all of them."""
-    model = fit_languages(docs.where(~held_out() & F.col("lang").isNotNull()).select("doc_id", "lang", "text"))
-    predicted = predict_languages(docs, model)
+    predicted = predict_languages(docs, _fit_on_labelled(docs))
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def recognised(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``kept``: whether a text is in a learned language, by its score. With only one
+    language learned every text with a letter is kept."""
+    model = _fit_on_labelled(docs)
+    found = stored(predict_languages(docs, model), "recognised")
+    labelled = docs.where(held_out()).select("doc_id", F.col("lang").alias("label")).join(found, "doc_id")
+    fair = labelled.where("label = lang_pred").groupBy("lang_pred").agg(
+        (FAIR_SCORE * F.percentile_approx("score", FEW, 10_000)).alias("least")
+    )
+    sure = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= F.coalesce("least", F.lit(0.0)))
+    return found.join(F.broadcast(fair), "lang_pred", "left").select("doc_id", sure.alias("kept"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document of the ``documents`` table."""
     return identify_languages(spark.read.parquet(f"{data_dir}/documents.parquet"))
