@@ -234,8 +234,10 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 def recognised(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``kept``: whether a text is in a learned language, by its score. With only one
-    language learned every text with a letter is kept."""
+    language learned, or none for lack of labels, every text with a letter is kept."""
     model = _fit_on_labelled(docs)
+    if model is None:
+        return docs.select("doc_id", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("kept"))
     found = stored(predict_languages(docs, model), "recognised")
     labelled = docs.where(held_out()).select("doc_id", F.col("lang").alias("label")).join(found, "doc_id")
     fair = labelled.where("label = lang_pred").groupBy("lang_pred").agg(

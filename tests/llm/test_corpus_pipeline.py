@@ -20,3 +20,9 @@ def test_texts_in_no_learned_language_are_dropped(spark):
     kept = {r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, both, "").collect()}
     assert not [k for k in kept if k < 0]
     assert len(kept) >= 0.99 * data.count()
+
+
+def test_unlabelled_texts_with_a_letter_are_kept(spark):
+    rows = [(1, "some words", None), (2, "слова", None), (3, "12 #$", None), (4, None, None), (5, "", None)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, data, "").collect()} == {1, 2}
