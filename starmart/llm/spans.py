@@ -74,14 +74,14 @@ def text_blocks(column: pa.Array, limit: int = BLOCK) -> Iterator[Texts]:
         lo = hi
 
 
-def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(texts: Texts, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each word begins and ends, and the index of each text's first word (with the
-    number of words as the last entry)."""
+    number of words as the last entry). ``in_word`` tells for each byte whether words hold it."""
     data, bounds = texts.data, texts.bounds
     if not len(data):
         none = np.empty(0, np.int64)
         return none, none, np.zeros(len(bounds), np.int64)
-    inside = IN_WORD[data]
+    inside = in_word[data]
     gap = np.ones(len(data) + 1, dtype=bool)
     gap[1:-1] = ~(inside[1:] & inside[:-1])
     gap[bounds] = True  # a word does not run on into the next text
