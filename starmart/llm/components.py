@@ -13,9 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` (columns ``a`` and ``b``, both long).
 
     Each round first gives every node the smallest label around it, then lets it take over the
-    label of that label, so chains shorten by at least half each time. Labels are combined
-    before they are shuffled, so a node with very many links is no hot spot. Rounds go on
-    until no label changes.
+    label of that label, so chains shorten by at least half each time. Rounds go on until no label
+    changes. The joins move two numbers a row, and adaptive execution splits those of a node with very
+    many links.
     """
     both = stored(
         links.where("a <> b").select("a", "b").union(links.where("a <> b").select("b", "a")).distinct(), "links"

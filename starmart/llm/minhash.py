@@ -7,10 +7,9 @@ short texts comparable. Bands of the signature are bucket keys.
 
 Texts with equal shingle sets are one class from the start, so copies never meet as pairs.
 In each bucket one class is the centre and every other class is compared with it alone: a
-bucket of n classes gives n - 1 pairs. Every pair is confirmed on the full shingle sets. The
-classes of a bucket that still holds several components are dealt anew into narrower buckets
-with other centres, as long as that finds links. Two classes that were never compared may still
-be alike, so those left in buckets of several components are joined exactly at the end.
+bucket of n classes gives n - 1 pairs. Every pair is confirmed on the full shingle sets. Two
+classes that were never compared may still be alike, so those left in buckets of several components
+are joined exactly at the end.
 
 That join rests on one order of all shingles, rare ones first. Sets that overlap enough have their
 first common shingle early in both, so only the beginnings of the sets meet, and what thousands
@@ -27,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
+from starmart.llm.groups import join_groups
 from starmart.llm.scratch import stored
 from starmart.llm.spans import LOWER, Texts, mix, span_hashes, text_blocks, window_hashes, word_spans
 
 SHINGLE_WORDS = 5
 #: Two texts are linked if they share at least this many percent of their joint shingles.
 MIN_PERCENT = 85
-#: 25 bands of 5 bins: two texts at the threshold miss every bucket once in 10 million.
+#: 25 bands of 5 bins: two texts at the threshold miss every bucket once in 2 million.
 BINS, BANDS, ROWS = 128, 25, 5
 
 #: Shingles are counted in this many slots to tell common ones from rare ones.
@@ -119,28 +119,10 @@ def _shared(slots: DataFrame) -> DataFrame:
     return stored(slots.join(several.select("band", "key"), ["band", "key"]), "buckets")
 
 
-def _star_pairs(buckets: DataFrame, components: DataFrame, turn: int) -> DataFrame:
-    """Each bucket's centre with every member of another component; centres change by turn."""
-    labelled = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rank = F.xxhash64("node", "band", F.lit(turn)) if turn else F.col("node")
-    centres = labelled.groupBy("band", "key").agg(
-        F.min_by(F.struct(F.col("node").alias("a"), F.col("component").alias("of")), rank).alias("centre"),
-        (F.min("component") < F.max("component")).alias("mixed"),
-    )
-    met = labelled.join(centres.where("mixed").select("band", "key", "centre.*"), ["band", "key"])
-    pairs = met.where("component <> of").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-    return pairs.distinct()
-
-
-def _joint_bands(classes: DataFrame) -> DataFrame:
-    """Slots keyed by two bands at once. Texts near the threshold still meet in some twenty
-    of them, while texts that merely share a bucket by chance seldom do."""
-    both = [
-        F.struct(F.lit(100 * step + i).alias("band"), F.xxhash64(F.col("bands")[i], F.col("bands")[(i + step) % BANDS]).alias("key"))
-        for i in range(BANDS)
-        for step in (1, 3, 7, 11)
-    ]
-    return classes.select("node", F.explode(F.array(*both)).alias("slot")).select("node", "slot.*")
+def _star_pairs(buckets: DataFrame) -> DataFrame:
+    """Each bucket's centre, its smallest node, with every other member."""
+    centres = buckets.groupBy("band", "key").agg(F.min("node").alias("a"))
+    return buckets.join(centres, ["band", "key"]).where("a < node").select("a", F.col("node").alias("b")).distinct()
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -232,33 +214,31 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     )
     worded = sketches.where("set_key is not null")
     # One row per distinct shingle set; equal sets have equal bands.
-    classes = worded.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
+    classes = stored(
+        worded.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("copies")),
+        "classes",
+    )
     buckets = _shared(classes.select("node", F.posexplode("bands").alias("band", "key")))
     nodes = buckets.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(
         docs.join(nodes, "doc_id", "left_semi").mapInArrow(_full_sets, "node long, shingles array<long>"), "sets"
     )
+    components = connected_components(stored(_confirmed(_star_pairs(buckets), sets, min_percent), "found"))
 
-    links = stored(_confirmed(_star_pairs(buckets, nodes.selectExpr("doc_id node", "doc_id component"), 0), sets, min_percent), "found")
-    components = connected_components(links)
     # Members that their centre did not reach may still be linked with each other.
-    left = _mixed_nodes(buckets, components)
-    joint, turn = _shared(_joint_bands(classes.join(left, "node", "left_semi"))), 0
-    while True:
-        turn += 1
-        found = stored(_confirmed(_star_pairs(joint, components, turn), sets, min_percent), "found")
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        components = connected_components(links)
     apart = sets.join(_mixed_nodes(buckets, components), "node", "left_semi").join(components, "node", "left")
     apart = stored(apart.withColumn("component", F.coalesce("component", "node")), "apart")
     found = stored(_confirmed(_overlapping_pairs(apart, min_percent), sets, min_percent), "found")
-    if not found.isEmpty():
-        components = connected_components(links.union(found))
-
-    members = worded.join(classes.select("set_key", "node"), "set_key").join(components, "node", "left")
-    members = members.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+    # What they link is whole components, so only these are joined further.
+    of = apart.select("node", "component")
+    bridges = found.join(of.toDF("a", "of_a"), "a").join(of.toDF("b", "of_b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    joined = connected_components(bridges).toDF("component", "joined")
+
+    labels = classes.select("set_key", "node", "copies").join(components, "node", "left")
+    labels = labels.withColumn("component", F.coalesce("component", "node")).join(joined, "component", "left")
+    labels = labels.select("set_key", "copies", F.coalesce("joined", "component").alias("component_id"))
+    members = join_groups(worded.select("doc_id", "n_shingles", "set_key"), labels, "set_key", "copies")
+    members = members.select("doc_id", "n_shingles", "component_id")
     alone = sketches.where("set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return members.union(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
