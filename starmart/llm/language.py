@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.scratch import stored
 from starmart.llm.spans import LOWER, Texts, text_blocks
+from starmart.llm.workers import tidy
 
 FEATURES = 2048
 #: Bound on the labelled texts of one language that the models are fitted on.
@@ -130,6 +131,7 @@ def _training_rows(labelled: DataFrame) -> tuple[DataFrame, list[str]]:
     draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     sample = labelled.join(F.broadcast(share), F.col("lang") == F.col("code")).where(draw < F.col("share"))
 
+    @tidy
     def run(batches):
         for batch in batches:
             for texts in _small_blocks(batch.column("text")):
@@ -197,6 +199,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     with score 0.
     """
 
+    @tidy
     def run(batches):
         for batch in batches:
             languages, scores = [], []

@@ -29,6 +29,7 @@ from starmart.llm.components import connected_components
 from starmart.llm.groups import join_groups
 from starmart.llm.scratch import stored
 from starmart.llm.spans import LOWER, Texts, mix, span_hashes, text_blocks, window_hashes, word_spans
+from starmart.llm.workers import tidy
 
 SHINGLE_WORDS = 5
 #: Two texts are linked if they share at least this many percent of their joint shingles.
@@ -76,6 +77,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mix((used * _ROW).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
+@tidy
 def _sketch(batches):
     for batch in batches:
         sizes, sets, keys = [], [], []
@@ -91,6 +93,7 @@ def _sketch(batches):
         )
 
 
+@tidy
 def _full_sets(batches):
     for batch in batches:
         sets = [s.view(np.int64) for t in text_blocks(batch.column("text")) for s in shingle_sets(t)]
@@ -132,6 +135,7 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
 def _slot_counts(sets: DataFrame) -> np.ndarray:
     """How often the shingles of each slot occur in ``sets``."""
 
+    @tidy
     def run(batches):
         counts = np.zeros(SLOTS, np.int64)
         for batch in batches:
@@ -151,6 +155,7 @@ def _beginnings(sets: DataFrame, min_percent: int) -> DataFrame:
     towards sets of the same size or larger ones."""
     counts = _slot_counts(sets)
 
+    @tidy
     def run(batches):
         for batch in batches:
             sizes = batch.column("shingles").value_lengths().to_numpy()
