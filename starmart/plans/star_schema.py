@@ -46,9 +46,11 @@ def write_staging_songs(store: TableStore, songs: DataFrame) -> DataFrame:
 
 def write_fact_songplay(store: TableStore, fact: DataFrame) -> DataFrame:
     """Store the keyed fact in one folder per UTC start date; the key follows start time,
-    so each folder holds a contiguous key range and files stay in key order."""
+    so each folder holds a contiguous key range, and files are written in key order."""
     dated = fact.withColumn(FACT_DATE_COLUMN, F.to_date("start_time"))
-    stored = store.write(dated, "fact_songplay", partition_by=[FACT_DATE_COLUMN])
+    stored = store.write(
+        dated, "fact_songplay", partition_by=[FACT_DATE_COLUMN], sort_by=[FACT_DATE_COLUMN, "songplay_id"]
+    )
     return stored.select(*FACT_SONGPLAY.fieldNames())
 
 

@@ -7,6 +7,9 @@ same table at the same time do not disturb each other, and readers never see hal
 Bucketed versions are registered in the session catalog as external tables, so their layout is
 known to the planner and joins on the bucket key need no shuffle.
 
+A load adds rows to several tables without writing them anew: its rows lie beside the version that
+they add to, and all of them count from the moment that the load's report is stored.
+
 Lineage is cut with reliable checkpoints in the folder the session names in
 ``spark.checkpoint.dir``; only where that is unset is a folder under the store root used.
 """
@@ -17,9 +20,11 @@ import hashlib
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _join(root: str, *parts: str) -> str:
@@ -60,6 +65,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 #: Versions that this process wrote, oldest first, by table folder.
 _WRITTEN: dict[str, list[str]] = {}
+#: What this process added to them, by version folder.
+_ADDED: dict[str, list[str]] = {}
+
+#: The folder of rows beside a version is named after the version and the load, with this between.
+_BESIDE = "--"
+_LOADS = "_loads"
+
+
+def _stamp(kind: str) -> str:
+    """A new name; names of one kind sort by time."""
+    return f"{kind}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def _digest(text: str) -> str:
@@ -102,22 +118,48 @@ class TableStore:
     def path(self, name: str) -> str | None:
         """The folder of the newest complete version of table ``name``."""
         for version in reversed(self._children(_join(self.root, name))):
-            fs, done = self._folder(_join(self.root, name, version, "_SUCCESS"))
-            if fs.exists(done):
+            if _BESIDE not in version and self._is_complete(_join(self.root, name, version)):
                 return _join(self.root, name, version)
         return None
 
+    def _parts(self, name: str) -> list[str]:
+        """The folders that make up table ``name``: its newest version and what loads added to it."""
+        path = self.path(name)
+        if path is None:
+            raise ValueError(f"{self.root} holds no table {name}")
+        folder, beside = _join(self.root, name), path.split("/")[-1] + _BESIDE
+        added = [c for c in self._children(folder) if c.startswith(beside)]
+        return [path, *(_join(folder, c) for c in added if self._is_complete(_join(self.root, _LOADS, c[len(beside) :])))]
+
+    def _is_complete(self, path: str) -> bool:
+        fs, done = self._folder(_join(path, "_SUCCESS"))
+        return fs.exists(done)
+
     def _new_version(self, name: str) -> str:
         """A folder for the next version of ``name``. Of the versions that this process wrote,
         the last two stay, for readers of the one before; older ones are removed."""
-        path = _join(self.root, name, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        path = _join(self.root, name, _stamp("v"))
         written = _WRITTEN.setdefault(_join(self.root, name), [])
         written.append(path)
-        while len(written) > 3:
-            fs, old = self._folder(written.pop(0))
-            fs.delete(old, True)
+        self._remove_written(name, keep=3)
         return path
 
+    def _remove_written(self, name: str, keep: int) -> None:
+        written = _WRITTEN.get(_join(self.root, name), [])
+        while len(written) > keep:
+            path = written.pop(0)
+            for part in [path, *_ADDED.pop(path, [])]:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._registered(part)}")
+                fs, folder = self._folder(part)
+                fs.delete(folder, True)
+
+    def remove_older_versions(self, name: str) -> list[str]:
+        """Remove every version of ``name`` before the newest, as far as this process wrote them.
+        Returns the folders of older versions that others wrote, which are left alone."""
+        self._remove_written(name, keep=1)
+        newest = self.path(name).split("/")[-1]
+        return [_join(self.root, name, c) for c in self._children(_join(self.root, name)) if not c.startswith(newest)]
+
     def _registered(self, path: str) -> str:
         """The catalog name of a bucketed version."""
         name, version = path.split("/")[-2:]
@@ -156,6 +198,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if partition_by and not self._children(path):
+            # Without any row there is no folder and no file, so an empty one keeps the columns.
+            self.spark.createDataFrame([], df.schema).write.mode("append").parquet(path)
         return self.read(name)
 
     def reset_table(self, name: str, schema) -> DataFrame:
@@ -217,13 +262,49 @@ class TableStore:
             if fs.exists(target) and here.isEmpty():
                 here.drop(*partition_by).write.mode("overwrite").parquet(folder)
 
-    def read(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if path is None:
-            raise ValueError(f"{self.root} holds no table {name}")
+    def _read_part(self, path: str, schema: T.StructType | None = None) -> DataFrame:
+        """One folder of a table. Where a table is partitioned, a part without rows has no files to
+        tell its ``schema``."""
         if self.spark.catalog.tableExists(self._registered(path)):
             return self.spark.table(self._registered(path))
-        return self.spark.read.parquet(path)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+
+    def read(self, name: str) -> DataFrame:
+        first, *added = self._parts(name)
+        table = self._read_part(first)
+        return reduce(DataFrame.unionByName, [self._read_part(path, table.schema) for path in added], table)
 
     def exists(self, name: str) -> bool:
         return self.path(name) is not None
+
+
+class Load(TableStore):
+    """Rows to add to several tables of ``store`` at once.
+
+    It is written to like a store, with the layout of the tables, but what it writes lies beside
+    their newest versions and belongs to them only after :meth:`commit`. A load that was stopped
+    before has no effect; so has one whose tables were replaced in the meantime.
+    """
+
+    def __init__(self, store: TableStore):
+        super().__init__(store.spark, store.root, store.database)
+        self.store = store
+        self.load = _stamp("l")
+
+    def _new_version(self, name: str) -> str:
+        version = self.store.path(name)
+        _ADDED.setdefault(version, []).append(self._parts(name)[0])
+        return self._parts(name)[0]
+
+    def _parts(self, name: str) -> list[str]:
+        return [self.store.path(name) + _BESIDE + self.load]
+
+    def read(self, name: str) -> DataFrame:
+        """What this load adds to table ``name``."""
+        return self._read_part(*self._parts(name), self.store.read(name).schema)
+
+    def commit(self, report: DataFrame) -> DataFrame:
+        """Store ``report``, from which moment all rows of the load count, and return it."""
+        path = _join(self.root, _LOADS, self.load)
+        report.write.parquet(path)
+        return self.spark.read.parquet(path)
