@@ -144,3 +144,30 @@ def join_songs_to_artists(songs: DataFrame, artists: DataFrame) -> DataFrame:
         "song_id", "title", "year", "duration", "artist_id", "name", "location", "lattitude",
         "longitude",
     )
+
+
+def _least_rows(df: DataFrame, keys: list[str], details: dict[str, str]) -> DataFrame:
+    """One whole row per key: the least by its ``details`` in their order, NULL last. These are
+    renamed as ``details`` says."""
+    ordered = [c for name in details for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    least = df.groupBy(*keys).agg(F.min(F.struct(*ordered)).alias("row"))
+    return least.select(*keys, *[F.col(f"row.{name}").alias(new) for name, new in details.items()])
+
+
+def widen_plays(fact: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Every fact row with the details of its user, song, artist and time.
+
+    Dimensions may hold several rows per key. One whole row of them is taken, so that no play is
+    multiplied; where none fits, the details are NULL.
+    """
+    of_user = _least_rows(users, ["user_id", "level"], {c: c for c in ("first_name", "last_name", "gender")})
+    of_user = of_user.withColumnsRenamed({"user_id": "u_id", "level": "u_level"})
+    of_song = _least_rows(songs, ["song_id", "artist_id"], {"title": "title", "year": "release_year", "duration": "duration"})
+    of_artist = _least_rows(artists, ["artist_id"], {"name": "artist_name", "location": "artist_location"})
+    wide = (
+        fact.join(of_user, (F.col("user_id") == F.col("u_id")) & F.col("level").eqNullSafe(F.col("u_level")), "left")
+        .join(of_song, ["song_id", "artist_id"], "left")
+        .join(of_artist, "artist_id", "left")
+    )
+    details = ["first_name", "last_name", "gender", "title", "release_year", "duration", "artist_name", "artist_location"]
+    return wide.select(*fact.columns, *details, *calendar_parts("start_time")).drop("day", "month", "year")

@@ -139,10 +139,36 @@ def song_artist_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.join_songs_to_artists(star.dim_songs(songs), star.dim_artists(events, songs))
 
 
-def song_artist_join_stored(store: TableStore) -> DataFrame:
-    """The same join over the stored dimensions; both are bucketed by artist_id with equal
-    bucket counts, so the join reads matching buckets together without a shuffle."""
-    return star.join_songs_to_artists(store.read("dim_songs"), store.read("dim_artists"))
+def join_stored_songs_to_artists(store: TableStore) -> DataFrame:
+    """The same join over the stored dimensions. Both are bucketed by artist_id with equal bucket
+    counts, so matching buckets are read together; a plan that would move rows is an error."""
+    songs, artists = store.read("dim_songs").hint("merge"), store.read("dim_artists")
+    joined = star.join_songs_to_artists(songs, artists)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    if "Exchange" in plan:
+        raise ValueError(f"joining the stored songs and artists would move rows:\n{plan}")
+    return joined
+
+
+def song_artist_join_stored(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store both dimensions grouped by artist ID and join what was stored."""
+    store = TableStore.for_source(spark, data_dir, store_root)
+    events, songs = staged(spark, data_dir)
+    write_dim_songs(store, star.dim_songs(songs))
+    write_dim_artists(store, star.dim_artists(events, songs))
+    return join_stored_songs_to_artists(store)
+
+
+def songplay_wide(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """One row per song play with its user, song, artist and calendar details; stored by date."""
+    events, songs = staged(spark, data_dir)
+    wide = star.widen_plays(star.fact_songplay_rows(events, songs), star.dim_users(events), star.dim_songs(songs), star.dim_artists(events, songs))
+    dated = wide.withColumn(FACT_DATE_COLUMN, F.to_date("start_time"))
+    # Busy dates are split, and each task writes to few folders.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = dated.repartitionByRange(parts, FACT_DATE_COLUMN, "start_time")
+    store = TableStore.for_source(spark, data_dir, store_root)
+    return store.write(laid_out, "songplay_wide", partition_by=[FACT_DATE_COLUMN]).select(*wide.columns)
 
 
 def song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_refresh_is_repeatable_and_matches_builders(spark, scratch, sf_small):
 def test_stored_song_artist_join_needs_no_shuffle(spark, scratch, sf_small):
     root = os.path.join(scratch, "refresh-join")
     pipeline.refresh_star_schema(spark, sf_small, root)
-    joined = star_schema.song_artist_join_stored(TableStore(spark, root))
+    joined = star_schema.join_stored_songs_to_artists(TableStore(spark, root))
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
     events, songs = TableStore(spark, root).read("staging_events"), TableStore(spark, root).read("staging_songs")
