@@ -63,6 +63,26 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _join(base, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    Like a checkpoint this cuts the lineage: a lost executor costs no recomputation, and later steps
+    all see the same rows. The planner also learns their size. The folder goes when the Spark
+    application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    remove_on_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Have Hadoop delete ``path``, a folder that this application made, when it ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 #: Versions that this process wrote, oldest first, by table folder.
 _WRITTEN: dict[str, list[str]] = {}
 #: What this process added to them, by version folder.
