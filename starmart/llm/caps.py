@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components
-from starmart.llm.scratch import stored
+from starmart.operators.graph import connected_components
+from starmart.sources.store import stored
 
 MIN_COSINE = 0.98
 #: Parts of a vector; a filter is one direction for each.

@@ -25,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components
 from starmart.llm.groups import join_groups
-from starmart.llm.scratch import stored
 from starmart.llm.spans import LOWER, Texts, mix, span_hashes, text_blocks, window_hashes, word_spans
 from starmart.llm.workers import tidy
+from starmart.operators.graph import connected_components
+from starmart.sources.store import stored
 
 SHINGLE_WORDS = 5
 #: Two texts are linked if they share at least this many percent of their joint shingles.

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import archives, caps, html_text
-from starmart.llm.components import connected_components
+from starmart.operators.graph import connected_components
 
 PAGE = """<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body class="has-sidebar">
 <div id="cookie-notice">We use cookies. Accept our policy now, dear reader.</div>
