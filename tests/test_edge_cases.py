@@ -126,13 +126,14 @@ def test_loader_rules(spark, scratch):
                   '{"title": "z", "year": " "}\n{"title": "v", "year": true}\n')
     schema = STAGING_SONGS
     good, bad = load_json_auto(spark, os.path.join(base, "a") + "/", schema)
-    rows = {r["year"]: r["title"] for r in good.collect()}
+    rows = {r["year"]: r["title"] for r in good.where("year is not null").collect()}
     assert rows[39] == "x" * 256
-    assert rows[None] == "y" * 255
+    # Empty and blank text in an integer column is NULL.
+    assert {r["title"] for r in good.where("year is null").collect()} == {"y" * 255, "z"}
     assert rows[1] is None and rows[2] is None and rows[3] is None
     assert rows[4] == " a "
     assert rows[5] is None
-    assert bad.count() == 5
+    assert bad.count() == 4
     # A pretty-printed object three folders deep is one record.
     deep = os.path.join(base, "deep", "x", "y", "z", "song.json")
     os.makedirs(os.path.dirname(deep))
