@@ -8,7 +8,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from starmart.operators import star
-from starmart.plans import pipeline, star_schema
+from starmart.plans import latest_users, pipeline, star_schema
 from starmart.schemas import FACT_COLUMNS
 from starmart.sources.store import TableStore
 from tests.compare import assert_same_rows, rows_of_spark
@@ -72,11 +72,11 @@ def test_upsert_users_is_order_free_and_latest(spark, scratch, sf_odd):
     late = events.where(F.col("log_file") >= "log_data/2025/12")
     a = TableStore(spark, os.path.join(scratch, "users-a"))
     b = TableStore(spark, os.path.join(scratch, "users-b"))
-    pipeline.upsert_users(a, early)
-    pipeline.upsert_users(a, late)
-    pipeline.upsert_users(b, late)
-    pipeline.upsert_users(b, early)
-    pipeline.upsert_users(b, late)
+    latest_users.upsert_users(a, early)
+    latest_users.upsert_users(a, late)
+    latest_users.upsert_users(b, late)
+    latest_users.upsert_users(b, early)
+    latest_users.upsert_users(b, late)
     ra, rb = rows_of_spark(a.read("users_latest")), rows_of_spark(b.read("users_latest"))
     assert_same_rows(ra, rb)
     con = duckdb.connect()
@@ -118,16 +118,44 @@ def test_daily_merges_in_any_order_equal_one_merge(spark, scratch, sf_small):
     random.Random(3).shuffle(shuffled)
     root = os.path.join(scratch, "daily-users")
     for d in shuffled + shuffled[:1]:
-        pipeline.merge_users_day(spark, sf_small, d, root)
+        latest_users.merge_users_day(spark, sf_small, d, root)
     daily = rows_of_spark(TableStore(spark, root).read("users_latest"))
     assert daily
     log = RawTables(spark, sf_small).listen_log
     picked = log.where(F.substring("log_file", 18, 10).isin(days))
     once = TableStore(spark, os.path.join(scratch, "daily-once"))
-    pipeline.upsert_users(once, stage_events(picked))
+    latest_users.upsert_users(once, stage_events(picked))
     assert_same_rows(daily, rows_of_spark(once.read("users_latest")))
 
 
+def test_merges_by_file_date_match_statement(spark, scratch, sf_odd):
+    from tests.conftest import duck_for
+    from tests.compare import rows_of_duck
+
+    root = os.path.join(scratch, "users-by-day")
+    with open(os.path.join(os.path.dirname(latest_users.__file__), "users_latest_by_day.sql")) as f:
+        want = rows_of_duck(duck_for(sf_odd), f.read())
+    assert_same_rows(rows_of_spark(latest_users.users_latest_by_day(spark, sf_odd, root)), want)
+    store = TableStore(spark, root)
+    by_day = rows_of_spark(store.read("users_by_day"))
+    assert_same_rows(by_day, rows_of_spark(store.read("users_at_once")))
+    times = store.read("users_merge_times").collect()
+    assert len(times) == len(want) + 1 and all(t.seconds > 0 for t in times)
+
+
+def test_merging_file_dates_again_changes_nothing(spark, scratch, sf_small):
+    from starmart.sources.tables import RawTables
+
+    log = RawTables(spark, sf_small).listen_log.where(F.col("log_file").contains("2025-11-1"))
+    store = TableStore(spark, os.path.join(scratch, "users-again"))
+    first = latest_users.merge_file_dates(store, log)
+    before = store.path("users_latest")
+    again = latest_users.merge_file_dates(store, log)
+    assert [row[0] for row in again] == [row[0] for row in first]
+    assert {row[1:4] for row in again} == {(0, 0, first[-1][3])}
+    assert store.path("users_latest") == before
+
+
 def test_clean_log_matches_statement(spark, scratch, sf_odd):
     from tests.conftest import duck_for
     from tests.compare import rows_of_duck
