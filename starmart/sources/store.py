@@ -83,6 +83,14 @@ def remove_on_exit(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
 
 
+def holds_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written anything to the folder ``path`` yet. A folder that cannot be looked
+    at is an error, not an empty one."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(target) and any(f.getPath().getName()[0] not in "_." for f in fs.listStatus(target))
+
+
 #: Versions that this process wrote, oldest first, by table folder.
 _WRITTEN: dict[str, list[str]] = {}
 #: What this process added to them, by version folder.
@@ -126,6 +134,16 @@ class TableStore:
         safe = "".join(ch if ch.isalnum() else "_" for ch in name)
         return cls(spark, _join(warehouse_root(spark), "starmart", f"{safe}-{_digest(source)}"))
 
+    def job_folder(self, job: str, files: Sequence[str]) -> str:
+        """Where a job that reads ``files`` keeps its progress: the same folder in every run, so that a
+        run after a stop resumes. A file that was replaced is new input, with a folder of its own."""
+        states = []
+        for file in files:
+            fs, target = self._folder(file)
+            status = fs.getFileStatus(target)
+            states.append(f"{file} {status.getLen()} {status.getModificationTime()}")
+        return _join(self.root, "_jobs", f"{job}-{_digest(' '.join(states))}")
+
     def _folder(self, path: str):
         """Hadoop's filesystem and path object for ``path``."""
         target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
