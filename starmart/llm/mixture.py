@@ -22,8 +22,9 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 #: No document is taken more often than this.
 MAX_PASSES = 2
-#: The dynamic programme fits at most this many words; longest documents first get it there.
-WINDOW_WORDS = 1 << 16
+#: The dynamic programme fits what the shares leave and the words of this many average documents;
+#: the second number counts where the first misses the target. Up to so many are fitted as well as can be.
+SPARE_DOCUMENTS = (4, 16)
 #: Documents of one source and length are ranked in this many slices, so that one very common
 #: length is no hot spot.
 SLICES = 256
@@ -60,36 +61,49 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    # Twice the longest document is left to the programme, so that it has sums to choose from.
-    # What rounding leaves of one length goes on to the next longer one, so that rare lengths get
-    # their share together; the words then differ from ``spread`` by one document at most.
-    spread = max(0, budget - 2 * int(lengths.max()))
-    taken, seen = np.zeros(len(counts), dtype=np.int64), 0
-    for i in np.argsort(lengths).tolist():
-        before, seen = seen, seen + int(counts[i])
-        taken[i] = seen * spread // total - before * spread // total
-    left = budget - int((lengths * taken).sum())
-    order = np.argsort(-lengths)
-    for i in order.tolist():
-        if left <= WINDOW_WORDS:
+    order = np.argsort(-lengths).tolist()
+    for documents in SPARE_DOCUMENTS:
+        # The programme gets words for a few average documents, so that it has sums to choose from.
+        taken = _shares(lengths, counts, budget - documents * total // int(counts.sum()), order)
+        taken += _fill(lengths, counts - taken, budget - int((lengths * taken).sum()), order)
+        if (lengths * taken).sum() == budget:
             break
-        more = min(int(counts[i] - taken[i]), (left - WINDOW_WORDS // 2) // max(int(lengths[i]), 1))
-        taken[i] += max(more, 0)
-        left -= max(more, 0) * int(lengths[i])
+    return taken
+
+
+def _shares(lengths: np.ndarray, counts: np.ndarray, budget: int, order: list[int]) -> np.ndarray:
+    """About the same share of the documents of every length, with ``budget`` words at most."""
+    taken, left, rest, owed = np.zeros(len(counts), dtype=np.int64), max(0, budget), int((lengths * counts).sum()), 0.0
+    # From the longest down, each length gives the share that is still wanted of the words left. What
+    # rounding leaves of a count goes on to the next length, and what it leaves of the words changes
+    # the share of all shorter ones a little.
+    for i in order:
+        length, count = int(lengths[i]), int(counts[i])
+        if length == 0:
+            break
+        owed += count * left / rest
+        taken[i] = max(0, min(count, left // length, round(owed)))
+        owed -= int(taken[i])
+        left -= int(taken[i]) * length
+        rest -= count * length
+    return taken
+
 
+def _fill(lengths: np.ndarray, counts: np.ndarray, budget: int, order: list[int]) -> np.ndarray:
+    """The bounded knapsack: documents whose words come as close to ``budget`` as can be, not above."""
     # Bit s of ``reach`` is set if some choice has s words. Counts are split into powers of
     # two, and ``by`` notes the item that first reached each sum, to trace the choice back.
-    window = min(left, WINDOW_WORDS)
-    by, items, reach, mask = {}, [], 1, (1 << (window + 1)) - 1
-    for i in order.tolist():
-        spare, part = int(counts[i] - taken[i]), 1
-        while 0 < part * int(lengths[i]) <= window and spare > 0 and not reach >> window & 1:
+    taken, by, items = np.zeros(len(counts), dtype=np.int64), np.zeros(budget + 1, dtype=np.int32), []
+    reach, mask = 1, (1 << (budget + 1)) - 1
+    for i in order:
+        spare, part = int(counts[i]), 1
+        while 0 < part * int(lengths[i]) <= budget and spare > 0 and not reach >> budget & 1:
             part = min(part, spare)
             size = part * int(lengths[i])
             new = (reach << size) & mask & ~reach
             if new:
-                bits = np.unpackbits(np.frombuffer(new.to_bytes(window // 8 + 1, "little"), np.uint8), bitorder="little")
-                by.update(dict.fromkeys(np.flatnonzero(bits).tolist(), len(items)))
+                bits = np.unpackbits(np.frombuffer(new.to_bytes(budget // 8 + 1, "little"), np.uint8), bitorder="little")
+                by[np.flatnonzero(bits)] = len(items)
                 items.append((i, part, size))
                 reach |= new
             spare, part = spare - part, part * 2

@@ -223,6 +223,35 @@ def test_lengths_that_occur_once_get_their_share():
         assert 0.45 < taken[(lengths >= low) & (lengths < low + 250)].mean() < 0.55
 
 
+def test_long_books_do_not_crowd_out_short_texts():
+    import numpy as np
+
+    draw = np.random.default_rng(3)
+    books, (short, n) = draw.integers(100_000, 370_000, 40), np.unique(draw.integers(50, 900, 3000), return_counts=True)
+    lengths, counts = np.concatenate([short, books]), np.concatenate([n, np.ones(40, np.int64)])
+    for share in (0.2, 0.5, 0.8):
+        budget = int(share * (lengths * counts).sum())
+        taken = mixture.fit_lengths(lengths, counts, budget)
+        assert (taken <= counts).all() and (taken * lengths).sum() == budget
+        assert abs(taken[len(short) :].sum() / 40 - share) < 0.1
+        assert abs(taken[: len(short)].sum() / 3000 - share) < 0.1
+
+
+def test_length_fitting_comes_as_close_as_any_choice():
+    import itertools
+
+    import numpy as np
+
+    draw = np.random.default_rng(5)
+    for _ in range(60):
+        lengths, counts = draw.choice(np.arange(1, 30), 3, replace=False), draw.integers(1, 4, 3)
+        choices = {int((lengths * c).sum()) for c in itertools.product(*(range(n + 1) for n in counts))}
+        for budget in range(0, int((lengths * counts).sum()) + 1, 3):
+            found = int((mixture.fit_lengths(lengths, counts, budget) * lengths).sum())
+            best = max(c for c in choices if c <= budget)
+            assert found == best
+
+
 def test_shards_are_level_and_keep_equal_texts_together(spark, docs, no_docs):
     rows = [(k, prose(k % 900, 30 + k % 50)) for k in range(1200)]
     for data in (spark.createDataFrame(rows, "doc_id long, text string"), docs):
