@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 
@@ -45,3 +46,28 @@ def test_location_report_same_with_and_without_users_join(spark, sf_odd):
     fact = star.fact_songplay_rows(events, songs)
     joined = rows_of_spark(star.top_locations(fact, star.dim_users(events)))
     assert joined == rows_of_spark(star.top_locations(fact, None))
+
+
+def _one_user_plays(spark, names, songs):
+    """Staged plays of one user at one moment, a title each by artist A, and staged songs from
+    (title, song_id, artist_id)."""
+    from starmart.schemas import STAGING_EVENTS, STAGING_SONGS
+
+    when = datetime(2026, 1, 1)
+    plays = [{"page": "NextSong", "ts": when, "userId": 1, "sessionId": 1, "song": n, "artist": "A"} for n in names]
+    catalogue = [{"title": t, "artist_name": "A", "song_id": s, "artist_id": a} for t, s, a in songs]
+    tables = ((plays, STAGING_EVENTS), (catalogue, STAGING_SONGS))
+    return [
+        spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema) for rows, schema in tables
+    ]
+
+
+def test_fact_rows_are_distinct_without_comparing_all_pairs(spark):
+    from starmart.operators import star
+
+    # S1 and the song without ID come under two titles that were both played at one moment.
+    songs = [("x", "S1", "A1"), ("y", "S1", "A1"), ("x", None, "A1"), ("y", None, "A1"), ("x", "S2", "A1"), ("x", "S2", "A1")]
+    fact = star.fact_songplay_rows(*_one_user_plays(spark, ["x", "y", "x"], songs))
+    assert sorted(str(r.song_id) for r in fact.collect()) == ["None", "S1", "S2"]
+    # Only a part of the pairs is compared, so no aggregation stands above all of them.
+    assert fact._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
