@@ -174,11 +174,7 @@ def songplay_wide(spark: SparkSession, data_dir: str, store_root: str | None = N
 def song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and distinct known listeners per song ID of the fact."""
     events, songs = staged(spark, data_dir)
-    fact = star.fact_songplay_rows(events, songs).where(F.col("song_id").isNotNull())
-    per_user = fact.groupBy("song_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_user.groupBy("song_id").agg(
-        F.sum("n").alias("plays"), F.count("user_id").alias("listeners")
-    )
+    return star.song_plays(events, songs)
 
 
 def _references(df: DataFrame, **columns: str) -> DataFrame:

@@ -71,3 +71,13 @@ def test_fact_rows_are_distinct_without_comparing_all_pairs(spark):
     assert sorted(str(r.song_id) for r in fact.collect()) == ["None", "S1", "S2"]
     # Only a part of the pairs is compared, so no aggregation stands above all of them.
     assert fact._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+
+
+def test_songs_of_one_title_and_artist_take_the_counts_of_one_of_them(spark):
+    from starmart.operators import star
+
+    # S4 has two artist IDs, so each play gives it two fact rows; S5 comes under both titles.
+    songs = [("x", "S1", "A1"), ("x", "S2", "A1"), ("y", "S3", "A1"), ("x", "S4", "A1"), ("x", "S4", "A2"), ("x", "S5", "A1"),
+             ("y", "S5", "A1"), ("z", "S6", "A1"), ("x", None, "A1")]
+    found = star.song_plays(*_one_user_plays(spark, ["x", "y"], songs))
+    assert sorted(map(tuple, found.collect())) == [("S1", 1, 1), ("S2", 1, 1), ("S3", 1, 1), ("S4", 2, 1), ("S5", 1, 1)]
