@@ -237,8 +237,7 @@ def songs_never_played(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact plays and distinct songs per release decade (NULL for unknown year 0)."""
     events, songs = staged(spark, data_dir)
-    fact = star.fact_songplay_rows(events, songs).where(F.col("song_id").isNotNull())
-    per_song = fact.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+    per_song = star.song_plays(events, songs).select("song_id", F.col("plays").alias("n"))
     years = songs.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.max("year").alias("year"))
     decade = F.when(F.col("year") != 0, (F.floor(F.col("year") / 10) * 10).cast("int"))
     joined = per_song.join(years, "song_id", "left").select("song_id", "n", decade.alias("decade"))
