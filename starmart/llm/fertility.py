@@ -22,7 +22,6 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +48,8 @@ MAX_REPEAT_PERCENT = 30
 #: few tokens shows in its entropy first, so that band is closest from below;
 #: passages in another language raise the entropy of sound text, so from above it is wide.
 BANDS = {"chars_per_token": (5, 5, 0.05), "byte_share": (5, 5, 0.02), "token_entropy": (2.5, 12, 0.1)}
-#: Curves are fitted on about this many texts of a language, and on no fewer than the second.
-FITTED_TEXTS, LEAST_TEXTS = 2000, 30
+#: Curves are fitted on no fewer texts of a language.
+LEAST_TEXTS = 30
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -249,21 +248,60 @@ class Band(NamedTuple):
         return off.between(F.lit(self.low) * scale - below * spread, F.lit(self.high) * scale + above * spread)
 
 
-def fit_band(n_tokens: np.ndarray, values: np.ndarray) -> Band:
-    """The band of the texts with these numbers of tokens and values. Texts far from the curve
-    are left out of the next fit, so a few odd ones do not bend it."""
-    x = np.log2(np.maximum(n_tokens, 1))
-    shortest, longest = np.quantile(x, [0.02, 0.98])
-    x = np.clip(x, shortest, longest)
-    weight = np.sqrt(np.maximum(n_tokens, 1) / 256)
-    near = np.ones(len(x), dtype=bool)
-    terms = np.stack([x * x, x, np.ones(len(x))], axis=1)
+def _curve(sums: list[float]) -> tuple[float, float, float]:
+    """The least-squares parabola over ``z`` from the sums of z**0 to z**4 and of value * z**0 to z**2."""
+    powers, moments = np.array(sums[:5]) / sums[0], np.array(sums[5:]) / sums[0]
+    c, b, a = np.linalg.lstsq(powers[np.add.outer(range(3), range(3))], moments, rcond=1e-12)[0].tolist()
+    return a, b, c
+
+
+def fit_bands(texts: DataFrame) -> dict[int, dict[str, Band]]:
+    """The band of each measure for each group ``of`` of ``texts`` (of, n_tokens and the measures).
+    Texts far from the curve are left out of the next fit, so a few odd ones do not bend it.
+
+    Every text counts in every fit; only sums and quartiles of the groups leave the tasks. Distances
+    are rounded to a hundredth of the least range for the quartiles, which bounds their memory.
+    """
+    tokens = F.greatest("n_tokens", F.lit(1))
+    ends = texts.groupBy("of").agg(F.percentile(F.log2(tokens), F.array(F.lit(0.02), F.lit(0.98))).alias("ends"))
+    ends = {r.of: r.ends for r in ends.collect()}
+    weight = F.sqrt(tokens / 256)
+    # Lengths count from 256 tokens, where the distances are stated, which keeps the sums small.
+    z = F.least(F.greatest(F.log2(tokens), F.col("ends")[0]), F.col("ends")[1]) - 8
+
+    def off(measure: str, curve: Column) -> Column:
+        return (F.col(measure) - ((curve[0] * z + curve[1]) * z + curve[2])) * weight
+
+    def totals(columns: dict[str, Column], curves: dict, fits: dict) -> dict[int, dict[str, list[float]]]:
+        """The aggregate of each measure by group, over texts near the curves of ``fits``."""
+        state = [(of, ends[of], *[[*curves[of][k], *fits[of][k]] for k in BANDS]) for of in ends]
+        schema = ", ".join(["of int, ends array<double>", *(f"fit_{k} array<double>" for k in BANDS)])
+        placed = texts.join(F.broadcast(texts.sparkSession.createDataFrame(state, schema)), "of")
+        return {r.of: r.asDict() for r in placed.groupBy("of").agg(*[c.alias(k) for k, c in columns.items()]).collect()}
+
+    sums, spreads = {}, {}
+    for k, (_, _, least) in BANDS.items():
+        fit, step = F.col(f"fit_{k}"), least / 100
+        before = off(k, [fit[3], fit[4], fit[5]])
+        reach = 3 * (fit[7] - fit[6]) + step
+        near = before.between(fit[6] - reach, fit[7] + reach)
+        terms = [F.pow(z, F.lit(n)) for n in range(5)] + [F.col(k) * F.pow(z, F.lit(n)) for n in range(3)]
+        sums[k] = F.array(*[F.sum(F.when(near, t)) for t in terms])
+        rounded = F.round(off(k, [fit[0], fit[1], fit[2]]) / step) * step
+        spreads[k] = F.percentile(F.when(near, rounded), F.array(F.lit(0.25), F.lit(0.75)))
+
+    level = (0.0, 0.0, 0.0)
+    curves = {of: dict.fromkeys(BANDS, level) for of in ends}
+    fits = {of: dict.fromkeys(BANDS, (*level, float("-inf"), float("inf"))) for of in ends}
     for _ in range(5):
-        curve = np.linalg.lstsq(terms[near], values[near], rcond=None)[0]
-        off = (values - terms @ curve) * weight
-        low, high = np.quantile(off[near], [0.25, 0.75])
-        near = (off >= low - 3 * (high - low) - 1e-9) & (off <= high + 3 * (high - low) + 1e-9)
-    return Band(tuple(curve.tolist()), float(shortest), float(longest), float(low), float(high))
+        found = totals(sums, curves, fits)
+        curves = {of: {k: _curve(found[of][k]) for k in BANDS} for of in ends}
+        found = totals(spreads, curves, fits)
+        fits = {of: {k: (*curves[of][k], *found[of][k]) for k in BANDS} for of in ends}
+    return {
+        of: {k: Band((a, b - 16 * a, 64 * a - 8 * b + c), *ends[of], low, high) for k, (a, b, c, low, high) in fit.items()}
+        for of, fit in fits.items()
+    }
 
 
 def usual_bands(measured: DataFrame, good: DataFrame | None) -> dict[str | None, dict[str, Band]]:
@@ -278,21 +316,17 @@ def usual_bands(measured: DataFrame, good: DataFrame | None) -> dict[str | None,
     single = sound.groupBy("lang", "good", "passage").agg(*[F.min(k).alias(k) for k in ("n_tokens", *BANDS)])
     single = stored(single, "sound")
     sizes = single.groupBy("lang", "good").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS)
-    sizes = sizes.select(F.col("lang").alias("of_lang"), F.col("good").alias("of_good"), "n")
-    draw = F.pmod(F.xxhash64("passage", F.lit(5)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    kinds = [(r.lang, r.good) for r in sizes.collect()]
+    if not kinds:
+        return {}
+    # Good texts alone count where there are any: for a language, and for all together (group 0).
+    known = {lang for lang, is_good in kinds if is_good}
+    own = [(lang, is_good) for lang, is_good in kinds if is_good or lang not in known]
+    groups = [(n, *kind) for n, kind in enumerate(own, 1)] + [(0, *kind) for kind in kinds if kind[1] or not known]
+    of = measured.sparkSession.createDataFrame(groups, "of int, of_lang string, of_good boolean")
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & (F.col("good") == F.col("of_good"))
-    drawn = single.join(F.broadcast(sizes), same).where(draw * F.col("n") < FITTED_TEXTS)
-    rows = drawn.select("lang", "good", "n_tokens", *BANDS).toPandas()
-    bands = {}
-    for (lang, is_good), part in sorted(rows.groupby(["lang", "good"], dropna=False), key=lambda g: g[0][1]):
-        bands[lang if isinstance(lang, str) else None] = _fit_all(part)
-    if len(rows):
-        bands[""] = _fit_all(rows[rows.good] if rows.good.any() else rows)
-    return bands
-
-
-def _fit_all(rows: pd.DataFrame) -> dict[str, Band]:
-    return {k: fit_band(rows["n_tokens"].to_numpy(), rows[k].to_numpy()) for k in BANDS}
+    bands = fit_bands(single.join(F.broadcast(of), same).select("of", "n_tokens", *BANDS))
+    return {lang: bands[n] for n, (lang, _) in enumerate(own, 1)} | {"": bands[0]}
 
 
 def judge_texts(docs: DataFrame, model: bytes, good: DataFrame | None = None) -> DataFrame:

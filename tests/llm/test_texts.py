@@ -108,6 +108,18 @@ def test_junk_of_few_tokens_is_rejected_and_prose_kept(spark):
     assert not kept & {900, 901, 902}
 
 
+def test_every_text_counts_for_what_is_usual(spark):
+    # Three kinds of texts in proportions that only a count of all of them shows exactly.
+    for outer, spread in ((2252, 2), (2248, 0)):
+        rows = spark.range(9000).selectExpr(
+            "id doc_id", "'en' lang", "id passage", "100L n_words", "0L n_repeat_words", "256L n_tokens",
+            f"CASE WHEN id < {outer} THEN 3D WHEN id < {9000 - outer} THEN 4D ELSE 5D END chars_per_token",
+            "0D byte_share", "7D token_entropy",
+        )
+        band = fertility.usual_bands(rows, None)["en"]["chars_per_token"]
+        assert band.high - band.low == pytest.approx(spread, abs=0.01)
+
+
 def test_neither_copies_nor_junk_move_what_is_usual(spark):
     model = fertility.read_model()
 
