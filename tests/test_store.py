@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import loading, pipeline, star_schema
+from starmart.plans import erasure, loading, pipeline, star_schema
 from starmart.sources.json_loader import _parse
 from starmart.sources.store import TableStore
 
@@ -64,9 +64,21 @@ def test_a_day_without_plays_becomes_empty(spark, scratch, sf_odd):
     assert after.count() == others
 
 
-def test_fact_files_are_in_key_order(spark, scratch, sf_small):
-    root = os.path.join(scratch, "key-order")
-    star_schema.build_fact_songplay(spark, sf_small, root)
+@pytest.mark.parametrize("build", [star_schema.build_fact_songplay, erasure.erase_cancelled_users])
+def test_fact_files_are_in_key_order(spark, scratch, sf_small, build):
+    root = os.path.join(scratch, f"key-order-{build.__name__}")
+    build(spark, sf_small, root)
     keys = TableStore(spark, root).read("fact_songplay").select("songplay_id", F.input_file_name().alias("f"))
     for part in keys.groupBy("f").agg(F.collect_list("songplay_id").alias("k")).collect():
         assert part.k == sorted(part.k)
+
+
+def test_plays_of_a_title_with_many_songs_take_little_room(spark, scratch):
+    root = os.path.join(scratch, "many-songs")
+    songs = spark.range(4000).select(F.sha2(F.col("id").cast("string"), 256).alias("song_id"))
+    plays = spark.range(100).select(F.col("id").alias("play"))
+    rows = plays.repartition(1).crossJoin(F.broadcast(songs)).withColumn("songplay_id", F.monotonically_increasing_id())
+    assert TableStore(spark, root).write(rows, "fact").count() == 400_000
+    files = [os.path.join(folder, f) for folder, _, names in os.walk(root) for f in names]
+    # The song IDs alone, stored once, take 256 kB.
+    assert sum(map(os.path.getsize, files)) < 600_000
