@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.exact_copies import lower_ascii
 from starmart.llm.spans import LOWER, Texts, mix, span_hashes, text_blocks, word_spans
+from starmart.llm.workers import tidy
 from starmart.sources.store import stored
 
 PHRASE_WORDS = 5
@@ -128,6 +129,7 @@ def _phrase_counts(docs: DataFrame, common: dict[str, list[str]], routes: int, m
     common = {lang: pa.array(words, pa.large_string()) for lang, words in common.items()}
     none = pa.array([], pa.large_string())
 
+    @tidy
     def spread(batches):
         for batch in batches:
             langs = batch.column("lang")
