@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators import star
 from starmart.plans import licensing, star_schema
@@ -81,3 +82,17 @@ def test_wide_plays_take_one_whole_row_of_each_dimension(spark, scratch, sf_odd)
 def test_stored_dimensions_are_joined_in_place(spark, scratch, sf_small):
     stored = star_schema.song_artist_join_stored(spark, sf_small, os.path.join(scratch, "in-place"))
     assert_same_rows(rows_of_spark(stored), rows_of_spark(star_schema.song_artist_join(spark, sf_small)))
+
+
+def test_pairs_dealt_by_day_are_all_pairs(spark, monkeypatch):
+    """Two days play the same lists; with few rows a task, lists are also shared by several tasks."""
+    monkeypatch.setattr(star, "ROWS_PER_TASK", 8)
+    plays = [(f"2025-11-0{1 + i % 2} 10:00:{i:02d}" if i else None, i, i % 3) for i in range(40)]
+    found = {0: ["a"], 1: ["a", "b"], 2: [f"s{i}" for i in range(9)]}
+    moments = spark.createDataFrame(
+        [(ts, user, user % 7, at, len(found[at])) for ts, user, at in plays],
+        "start_time string, user_id int, session_id int, list long, n long",
+    ).withColumn("start_time", F.col("start_time").cast("timestamp_ntz"))
+    lists = spark.createDataFrame([(at, [(s,) for s in songs]) for at, songs in found.items()], "list long, found array<struct<song_id: string>>")
+    pairs = [(r.user_id, r.song_id) for r in star.pair_by_day(moments, lists).collect()]
+    assert sorted(pairs) == sorted((user, s) for _, user, at in plays for s in found[at])
