@@ -23,6 +23,9 @@ USERS_LATEST = "users_latest"
 USERS_BY_DAY, USERS_AT_ONCE, MERGE_TIMES = "users_by_day", "users_at_once", "users_merge_times"
 
 USER_ROW = "user_id int, first_name string, last_name string, gender string, level string, last_seen timestamp_ntz"
+#: Users that a bucket of the table is meant to hold. A merge writes every bucket anew, and most merges
+#: bring few users, so more buckets would cost more time than they save.
+USERS_PER_BUCKET = 250_000
 #: The columns that decide which of two rows of a user is the latest; NULL is lowest.
 _ORDER = ("last_seen", "level", "first_name", "last_name", "gender")
 
@@ -49,7 +52,7 @@ def merge_users(store: TableStore, batch: DataFrame, table: str = USERS_LATEST)
     """Merge ``batch``, one row per user, into a stored table of latest users. Returns how many
     users are new to it and how many changed; if none, the table is not written."""
     if not store.exists(table):
-        store.write_distributed(batch, table, "user_id")
+        store.write_distributed(batch, table, "user_id", batch.count() // USERS_PER_BUCKET + 1)
         return store.read(table).count(), 0
     users = store.read(table)
     held = users.select(F.col("user_id").alias("held_id"), F.struct(*_ORDER).alias("held"))
@@ -63,7 +66,8 @@ def merge_users(store: TableStore, batch: DataFrame, table: str = USERS_LATEST)
     inserted, updated = changes.agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).first()
     if inserted or updated:
         same = users.join(changes, "user_id", "left_anti")
-        store.write_distributed(same.unionByName(changes.drop("is_new")), table, "user_id")
+        buckets = (users.count() + inserted) // USERS_PER_BUCKET + 1
+        store.write_distributed(same.unionByName(changes.drop("is_new")), table, "user_id", buckets)
     return inserted, updated
 
 

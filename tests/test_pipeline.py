@@ -154,6 +154,8 @@ def test_merging_file_dates_again_changes_nothing(spark, scratch, sf_small):
     assert [row[0] for row in again] == [row[0] for row in first]
     assert {row[1:4] for row in again} == {(0, 0, first[-1][3])}
     assert store.path("users_latest") == before
+    # So few users fill one bucket, however many tasks a shuffle has.
+    assert len(store.read("users_latest").inputFiles()) == 1
 
 
 def test_clean_log_matches_statement(spark, scratch, sf_odd):
