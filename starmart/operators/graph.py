@@ -85,19 +85,31 @@ def page_ranks(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     """``node`` and ``rank`` for every node that occurs in ``links`` (``a``, ``b``), undirected.
 
     A node hands its rank on to its neighbours in equal parts, ``damping`` of it, and all nodes share
-    the rest. This is repeated until all ranks together move by less than ``tolerance``.
+    the rest. The ranks that fit are found by conjugate gradients, in which links count both ways and
+    so weigh nodes by their degree: that takes a few rounds, where handing ranks on until they settle
+    takes a hundred. It ends when what all ranks together lack is less than ``tolerance``.
+
+    In each round only sums reach the driver. The joins are merges, as a broadcast would take all ranks
+    there every time.
     """
-    both = _both_ways(links)
-    degrees = stored(both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("degree")), "degrees")
-    n = degrees.count()
-    ranks = degrees.withColumn("rank", F.lit(1.0 / max(n, 1)))
+    neighbours = _both_ways(links).groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("near"))
+    neighbours = stored(neighbours, "neighbours")
+    n = neighbours.count()
+    share = F.lit((1 - damping) / max(n, 1))
+    ranks = neighbours.select("node", F.size("near").alias("degree"), F.lit(0.0).alias("rank"), share.alias("lack"), share.alias("step"))
     while n:
-        handed = both.join(ranks.select(F.col("node").alias("a"), (F.col("rank") / F.col("degree")).alias("part")), "a")
-        received = handed.groupBy(F.col("b").alias("node")).agg(F.sum("part").alias("part"))
-        moved = ranks.join(received, "node").select(
-            "node", "degree", F.col("rank").alias("old"), (F.lit((1 - damping) / n) + damping * F.col("part")).alias("rank")
-        )
-        ranks = stored(moved, "ranks")
-        if ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] < tolerance:
+        parts = ranks.select("node", (F.col("step") / F.col("degree")).alias("part"))
+        handed = neighbours.join(parts.hint("merge"), "node").select(F.explode("near").alias("node"), "part")
+        received = handed.groupBy("node").agg(F.sum("part").alias("part"))
+        kept = (F.col("step") - damping * F.col("part")).alias("kept")
+        ranks = stored(ranks.join(received.hint("merge"), "node").select(*ranks.columns, kept), "ranks")
+        lacking, lack2, step_kept, kept2 = ranks.agg(
+            F.sum(F.abs("lack")), *[F.sum(F.col(a) * F.col(b) / F.col("degree")) for a, b in (("lack", "lack"), ("step", "kept"), ("kept", "kept"))]
+        ).first()
+        if lacking < tolerance:
             break
+        far = lack2 / step_kept
+        lack = F.col("lack") - far * F.col("kept")
+        step = lack + (far * far * kept2 / lack2 - 1) * F.col("step")
+        ranks = ranks.select("node", "degree", (F.col("rank") + far * F.col("step")).alias("rank"), lack.alias("lack"), step.alias("step"))
     return ranks.select("node", "rank")

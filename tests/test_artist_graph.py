@@ -61,3 +61,16 @@ def test_links_across_blocks_and_of_no_one(spark, monkeypatch):
     assert found == links_by_hand(listeners, 4) and found
     none = graph.sharing_nodes(pairs.where("false"), 1)
     assert none.count() == graph.connected_components(none).count() == graph.page_ranks(none).count() == 0
+
+
+def test_ranks_of_separate_groups_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "stored", lambda df, purpose, keep=graph.stored: rounds.append(purpose) or keep(df, purpose))
+    star, chain = [(0, b) for b in range(1, 9)], [(a, a + 1) for a in range(9, 20)]
+    found = {r.node: r.rank for r in graph.page_ranks(spark.createDataFrame(star + chain, "a long, b long")).collect()}
+    linked = np.zeros((21, 21))
+    for a, b in star + chain:
+        linked[a, b] = linked[b, a] = 1
+    wanted = np.linalg.solve(np.eye(21) - 0.85 * linked / linked.sum(axis=0), np.full(21, 0.15 / 21))
+    assert [found[a] for a in range(21)] == pytest.approx(list(wanted), rel=1e-8)
+    assert rounds.count("ranks") < 30
