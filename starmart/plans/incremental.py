@@ -1,8 +1,9 @@
 """Add newly arrived log and song files to the stored star schema.
 
-Only what is new is read, joined and written. The star tables are distinct rows of joins between
+Only what is new is parsed and written. The star tables are distinct rows of joins between
 staged events and songs, so their new rows come from new events with all songs and from old events
-with new songs, less what is stored already. All tables change at the same moment; a load that is
+with new songs, less what is stored already. The fact has far more rows than there are plays and songs,
+so its new rows are told from the staged tables, and the stored ones are not read again. All tables change at the same moment; a load that is
 stopped before changes nothing and can simply be run again.
 """
 
@@ -15,12 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import star
-from starmart.operators.keys import with_dense_key
 from starmart.plans import star_schema
 from starmart.plans.erasure import ERASED_USERS
 from starmart.plans.loading import store_events_load, store_songs_load
 from starmart.plans.pipeline import LOADED_FILES, STAR_TABLES, file_names, refresh
-from starmart.schemas import FACT_COLUMNS
 from starmart.sources.json_loader import jsonpaths_from_table
 from starmart.sources.store import Load, TableStore, checkpoint
 from starmart.sources.tables import RawTables
@@ -55,12 +54,10 @@ def add_files(store: TableStore, lines: DataFrame, jsonpaths: list[str], song_fi
     songs = store_songs_load(load, new_files)
     all_songs = old_songs.union(songs)
 
-    fact = store.read("fact_songplay")
-    plays = star.fact_songplay_rows(events, all_songs).union(star.fact_songplay_rows(old_events, songs))
-    last_key = fact.agg(F.max("songplay_id")).first()[0]
+    last_key = store.read("fact_songplay").agg(F.max("songplay_id")).first()[0]
     next_key = 0 if last_key is None else last_key + 1
-    new_plays = rows_not_in(plays, fact.select(*FACT_COLUMNS))
-    star_schema.write_fact_songplay(load, with_dense_key(new_plays, "songplay_id", FACT_COLUMNS, next_key))
+    new_plays = star.fact_songplay(events, songs, next_key, held=(old_events, old_songs))
+    star_schema.write_fact_songplay(load, new_plays, in_order=True)
     star_schema.write_dim_users(load, rows_not_in(star.dim_users(events), store.read("dim_users")))
     star_schema.write_dim_songs(load, rows_not_in(star.dim_songs(songs), store.read("dim_songs")))
     artists = star.dim_artists(events, all_songs).union(star.dim_artists(old_events, songs))
