@@ -54,3 +54,25 @@ def test_times_do_not_move_with_the_session_zone(spark, sf_small, name):
     with open(os.path.join(sql_dir, f"{name}.sql")) as f:
         want = rows_of_duck(duck_for(sf_small), f.read())
     assert_same_rows(got, want)
+
+
+def test_match_gain_counts_each_play_once_and_reads_the_log_once(spark):
+    from starmart.plans import quality
+    from starmart.schemas import LISTEN_LOG, SONG_CATALOG
+
+    def table(schema, rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
+
+    # Made-up texts for the test: accents in both Unicode forms, other case and space, blank and missing ones.
+    texts = [("Caf\u00e9", "Ann"), ("Cafe\u0301", "Ann"), (" caf\u00e9 ", "ANN"), ("Tea", "Ann"), (None, "Ann"), ("Tea", None), (" ", "Ann")]
+    plays = [{"page": "NextSong", "ts": i, "song": s, "artist": a} for i, (s, a) in enumerate(texts)]
+    plays += [plays[0] | {"log_file": "again"}, plays[0] | {"ts": 50}, plays[0] | {"ts": None}, plays[0] | {"page": "Home"}]
+    # Several catalogue texts are equal after normalisation, and one title comes twice.
+    catalogue = [("Caf\u00e9", "Ann"), ("Caf\u00e9", "Ann"), ("CAF\u00c9", "Ann"), (None, "Ann"), ("Tea", None), (" ", "Ann")]
+    songs = table(SONG_CATALOG, [{"title": t, "artist_name": a} for t, a in catalogue])
+    gain = quality.normalized_match_gain(table(LISTEN_LOG, plays), songs)
+    assert [tuple(r) for r in gain.collect()] == [(8, 2, 4, 2)]
+    none = quality.normalized_match_gain(table(LISTEN_LOG, []), songs)
+    assert [tuple(r) for r in none.collect()] == [(0, 0, 0, 0)]
+    plan = quality.normalized_match_gain(table(LISTEN_LOG, plays), songs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
