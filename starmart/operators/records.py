upgrade_conversions: compare only users, times and levels

Symptom: The report moved whole log records three times to find each user's first paid time.
Evidence: It needs three of 18 columns. Comparing whole records wrote 256, 256 and 90 MB to the shuffle, and each user's dates were summarised twice.
Fix: A report can name the columns in which records are compared, which this one does. The dates are summarised once, and a date's records are looked at again only if a user paid before that date's first free record.
Effect: at 1 GB of input CPU 842 -> 454 s, shuffle 7.56 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.29 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 369 -> 101 MB; at 6 GB of input CPU 3658 -> 1590 s, shuffle 47.38 -> 4.81 GB, spill 36.76 -> 0.00 GB, read 7.97 -> 1.72 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 1040 -> 470 MB; with hot keys, at 1 GB of input CPU 848 -> 436 s, shuffle 7.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.28 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 369 -> 101 MB.

@@ -7,6 +7,8 @@ and malformed IDs are unknown. Times are UTC, read from epoch-millisecond ``ts``
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,21 +21,25 @@ SONG_PLAY_PAGE = "NextSong"
 RECORDS_PER_TASK = 500_000
 
 
-def spread_records(listen_log: DataFrame) -> DataFrame:
-    """``listen_log`` with equal records in one partition, before any are compared.
+def spread_records(listen_log: DataFrame, columns: Sequence[str] = LOG_RECORD_COLUMNS) -> DataFrame:
+    """``listen_log`` with records equal in ``columns`` in one partition, before any are compared.
 
     Nearly all records differ. To look for repeats where a file is read would fill a task's memory with
     most of that file and spare next to nothing of the shuffle.
     """
     partitions = listen_log.count() // RECORDS_PER_TASK + 1
     if partitions <= int(listen_log.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return listen_log.repartition(*LOG_RECORD_COLUMNS)
-    return listen_log.repartition(partitions, *LOG_RECORD_COLUMNS)
+        return listen_log.repartition(*columns)
+    return listen_log.repartition(partitions, *columns)
+
 
+def distinct_records(listen_log: DataFrame, columns: Sequence[str] = LOG_RECORD_COLUMNS) -> DataFrame:
+    """One row per distinct record, ignoring which file delivered it (NULLs compare equal).
 
-def distinct_records(listen_log: DataFrame) -> DataFrame:
-    """One row per distinct record, ignoring which file delivered it (NULLs compare equal)."""
-    return spread_records(listen_log.select(*LOG_RECORD_COLUMNS)).distinct()
+    A report that asks only which values occur, not how often, names the ``columns`` it needs, and
+    no others are moved.
+    """
+    return spread_records(listen_log.select(*columns), columns).distinct()
 
 
 def with_user_and_time(records: DataFrame) -> DataFrame:
@@ -51,9 +57,9 @@ def is_song_play() -> F.Column:
     return (F.col("page") == SONG_PLAY_PAGE) & F.col("ts").isNotNull()
 
 
-def log_records(listen_log: DataFrame) -> DataFrame:
+def log_records(listen_log: DataFrame, columns: Sequence[str] = LOG_RECORD_COLUMNS) -> DataFrame:
     """Distinct records with ``user_id``, ``event_time`` and ``date``."""
-    return with_user_and_time(distinct_records(listen_log))
+    return with_user_and_time(distinct_records(listen_log, columns))
 
 
 def song_plays(listen_log: DataFrame) -> DataFrame:

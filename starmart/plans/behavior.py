@@ -8,6 +8,8 @@ task. Everything else is aggregation with map-side partial aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from starmart.functions.calendar import hour_start, week_monday
 from starmart.functions.convert import epoch_millis_to_timestamp
 from starmart.operators.records import is_song_play, log_records, song_plays, with_user_and_time
 from starmart.operators.sequence import with_previous
+from starmart.schemas import LOG_RECORD_COLUMNS
 
 CANCELLATION_PAGE = "Cancellation Confirmation"
 REGISTRATION_PAGE = "Submit Registration"
@@ -48,8 +51,8 @@ def session_summary(listen_log: DataFrame) -> DataFrame:
     )
 
 
-def _known_timed(listen_log: DataFrame) -> DataFrame:
-    return log_records(listen_log).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+def _known_timed(listen_log: DataFrame, columns: Sequence[str] = LOG_RECORD_COLUMNS) -> DataFrame:
+    return log_records(listen_log, columns).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
 
 
 def user_level_history(listen_log: DataFrame) -> DataFrame:
@@ -85,29 +88,26 @@ def first_paid_after_free(records: DataFrame) -> DataFrame:
     time, for users who have one.
 
     Each (user, date) is summarised first, which settles every date but that of the first free
-    record. Only that date's records are looked at again, so no account is joined whole.
+    record, and that one too unless a paid record came before it. Only then are the date's records
+    looked at again, so no account is joined whole.
     """
     free, paid = F.col("level") == "free", F.col("level") == "paid"
+    # One row per user and date, so a user's window is bounded by the calendar.
     days = (
         records.where(free | paid)
         .groupBy("user_id", "date")
         .agg(F.min(F.when(free, F.col("ts"))).alias("free_ts"), F.min(F.when(paid, F.col("ts"))).alias("paid_ts"))
+        .withColumn("first_free_ts", F.min("free_ts").over(Window.partitionBy("user_id")))
     )
-    first_free = (
-        days.where(F.col("free_ts").isNotNull())
-        .groupBy("user_id")
-        .agg(F.min("free_ts").alias("first_free_ts"), F.min("date").alias("free_date"))
-    )
-    later = days.join(first_free, "user_id").where(
-        (F.col("date") > F.col("free_date")) & F.col("paid_ts").isNotNull()
-    )
+    settled = days.where(F.col("paid_ts") >= F.col("first_free_ts"))
+    paid_before = days.where((F.col("free_ts") == F.col("first_free_ts")) & (F.col("paid_ts") < F.col("first_free_ts")))
     same_date = (
         records.where(paid)
         .select("user_id", "date", "ts")
-        .join(first_free.withColumnRenamed("free_date", "date"), ["user_id", "date"])
+        .join(paid_before.select("user_id", "date", "first_free_ts"), ["user_id", "date"])
         .where(F.col("ts") >= F.col("first_free_ts"))
     )
-    found = later.select("user_id", "paid_ts").union(same_date.select("user_id", "ts"))
+    found = settled.select("user_id", "paid_ts").union(same_date.select("user_id", "ts"))
     return found.groupBy("user_id").agg(F.min("paid_ts").alias("paid_ts"))
 
 
@@ -118,7 +118,7 @@ def upgrade_conversions(listen_log: DataFrame) -> DataFrame:
     With records ordered by time and then level ('free' before 'paid'), a paid record
     follows some free record exactly when its time is at or after the user's first free time.
     """
-    first_paid = first_paid_after_free(_known_timed(listen_log))
+    first_paid = first_paid_after_free(_known_timed(listen_log, ["userId", "ts", "level"]))
     # Copies of a record cannot change a minimum, so the log is not de-duplicated for it.
     registered = (
         with_user_and_time(listen_log.select("userId", "ts", "registration"))

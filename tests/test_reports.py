@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import pytest
 
-from starmart.plans import report_jobs
+from starmart.plans import behavior, quality, report_jobs
+from starmart.schemas import LISTEN_LOG, SONG_CATALOG
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_for
 
@@ -56,23 +58,46 @@ def test_times_do_not_move_with_the_session_zone(spark, sf_small, name):
     assert_same_rows(got, want)
 
 
-def test_match_gain_counts_each_play_once_and_reads_the_log_once(spark):
-    from starmart.plans import quality
-    from starmart.schemas import LISTEN_LOG, SONG_CATALOG
+def _table(spark, schema, rows):
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
 
-    def table(schema, rows):
-        return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
 
+def test_match_gain_counts_each_play_once_and_reads_the_log_once(spark):
     # Made-up texts for the test: accents in both Unicode forms, other case and space, blank and missing ones.
     texts = [("Caf\u00e9", "Ann"), ("Cafe\u0301", "Ann"), (" caf\u00e9 ", "ANN"), ("Tea", "Ann"), (None, "Ann"), ("Tea", None), (" ", "Ann")]
     plays = [{"page": "NextSong", "ts": i, "song": s, "artist": a} for i, (s, a) in enumerate(texts)]
     plays += [plays[0] | {"log_file": "again"}, plays[0] | {"ts": 50}, plays[0] | {"ts": None}, plays[0] | {"page": "Home"}]
     # Several catalogue texts are equal after normalisation, and one title comes twice.
     catalogue = [("Caf\u00e9", "Ann"), ("Caf\u00e9", "Ann"), ("CAF\u00c9", "Ann"), (None, "Ann"), ("Tea", None), (" ", "Ann")]
-    songs = table(SONG_CATALOG, [{"title": t, "artist_name": a} for t, a in catalogue])
-    gain = quality.normalized_match_gain(table(LISTEN_LOG, plays), songs)
+    songs = _table(spark, SONG_CATALOG, [{"title": t, "artist_name": a} for t, a in catalogue])
+    gain = quality.normalized_match_gain(_table(spark, LISTEN_LOG, plays), songs)
     assert [tuple(r) for r in gain.collect()] == [(8, 2, 4, 2)]
-    none = quality.normalized_match_gain(table(LISTEN_LOG, []), songs)
+    none = quality.normalized_match_gain(_table(spark, LISTEN_LOG, []), songs)
     assert [tuple(r) for r in none.collect()] == [(0, 0, 0, 0)]
-    plan = quality.normalized_match_gain(table(LISTEN_LOG, plays), songs)._jdf.queryExecution().optimizedPlan().toString()
+    plan = quality.normalized_match_gain(_table(spark, LISTEN_LOG, plays), songs)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression") == 1
+
+
+def test_upgrades_are_found_from_users_times_and_levels_alone(spark):
+    hour, day = 3_600_000, 86_400_000
+    # Made-up times and levels for the test, per user.
+    levels = {
+        "1": [(0, "paid"), (hour, "free"), (2 * hour, "paid"), (3 * hour, "paid")],  # paid, free and paid on one date
+        "2": [(0, "paid"), (hour, "free"), (5 * day, "paid")],
+        "3": [(hour, "free"), (hour, "paid")],  # both at one moment
+        "4": [(0, "paid"), (hour, "free")],
+        "5": [(0, "free"), (None, "paid")],
+        "": [(0, "free"), (hour, "paid")],
+        " 6 ": [(0, "free"), (day, "other"), (2 * day, None), (3 * day, "paid"), (4 * day, "free"), (5 * day, "paid")],
+        "7": [(0, "paid"), (day, "free"), (day + hour, "paid")],
+    }
+    rows = [{"userId": u, "ts": ts, "level": v} for u, records in levels.items() for ts, v in records]
+    rows += [{"userId": "2", "registration": float(-hour)}, rows[0] | {"log_file": "again"}]
+    found = behavior.upgrade_conversions(_table(spark, LISTEN_LOG, rows))
+    epoch = datetime(1970, 1, 1)
+    times = {r["user_id"]: (r["first_paid_at"] - epoch) // timedelta(hours=1) for r in found.collect()}
+    assert times == {1: 2, 2: 120, 3: 1, 6: 72, 7: 25}
+    assert [r["days_to_upgrade"] for r in found.orderBy("user_id").collect()] == [None, 5, None, None, None]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    moved = [line for line in plan.splitlines() if "RepartitionByExpression" in line]
+    assert moved and not any("userAgent" in line or "song" in line for line in moved)
