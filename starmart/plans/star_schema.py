@@ -175,9 +175,23 @@ def song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _references(df: DataFrame, **columns: str) -> DataFrame:
-    """(check, key) for each given column of ``df``, named after its check, in one pass."""
-    pairs = [F.struct(F.lit(k).alias("check"), F.col(c).cast("string").alias("key")) for k, c in columns.items()]
-    return df.select(F.explode(F.array(*pairs)).alias("r")).select("r.*")
+    """(check, id, time) for each given column of ``df``, named after its check, in one pass, without
+    NULLs. Times keep their type: there are about as many as plays, and as text they are three times
+    as long. What a key does not use, ``id`` or ``time``, is the same in all of them."""
+    is_time = {c: kind.startswith("timestamp") for c, kind in df.dtypes}
+    no_time = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    keys = [
+        F.when(
+            F.col(c).isNotNull(),
+            F.struct(
+                F.lit(k).alias("check"),
+                (F.lit("") if is_time[c] else F.col(c).cast("string")).alias("id"),
+                (F.col(c) if is_time[c] else no_time).alias("time"),
+            ),
+        )
+        for k, c in columns.items()
+    ]
+    return df.select(F.explode(F.array(*keys)).alias("r")).where(F.col("r").isNotNull()).select("r.*")
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,15 +204,16 @@ def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     fact, dsongs = star.fact_songplay_rows(events, songs), star.dim_songs(songs)
     checks = {"fact_user": "user_id", "fact_song": "song_id", "fact_artist": "artist_id", "fact_time": "start_time"}
     references = _references(fact, **checks).union(_references(dsongs, song_artist="artist_id"))
-    per_key = references.where(F.col("key").isNotNull()).groupBy("check", "key").agg(F.count(F.lit(1)).alias("n"))
+    per_key = references.groupBy("check", "id", "time").agg(F.count(F.lit(1)).alias("n"))
     present = (
         _references(star.dim_users(events), fact_user="user_id")
         .union(_references(dsongs, fact_song="song_id"))
         .union(_references(star.dim_artists(events, songs), fact_artist="artist_id", song_artist="artist_id"))
-        .union(_references(star.dim_time(events), fact_time="start_time"))
         .distinct()
+        # Times have one row each, so they are not compared again.
+        .union(_references(star.dim_time(events), fact_time="start_time"))
     )
-    missing = per_key.join(present, ["check", "key"], "left_anti").select("check", "n")
+    missing = per_key.join(present, ["check", "id", "time"], "left_anti").select("check", "n")
     # A check without a missing reference has its row too.
     every = spark.createDataFrame([(c, 0) for c in (*checks, "song_artist")], "check string, n bigint")
     return missing.union(every).groupBy("check").agg(F.sum("n").alias("rows"))

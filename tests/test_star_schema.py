@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import star_schema as jobs
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -81,3 +82,31 @@ def test_songs_of_one_title_and_artist_take_the_counts_of_one_of_them(spark):
              ("y", "S5", "A1"), ("z", "S6", "A1"), ("x", None, "A1")]
     found = star.song_plays(*_one_user_plays(spark, ["x", "y"], songs))
     assert sorted(map(tuple, found.collect())) == [("S1", 1, 1), ("S2", 1, 1), ("S3", 1, 1), ("S4", 2, 1), ("S5", 1, 1)]
+
+
+def test_integrity_check_counts_references_without_a_dimension_row(spark, monkeypatch):
+    from starmart.operators import star
+    from starmart.schemas import FACT_COLUMNS
+
+    day = datetime(2026, 1, 1)
+    # Made-up references for the test; the first moment is the start of the epoch, and one ID is empty.
+    keys = [(datetime(1970, 1, 1), 1, "S1", "A1"), (day, 1, "S1", "A1"), (day, 2, "", "A1"), (day, 2, "", None), (None, None, None, None)]
+    names = ["start_time", "user_id", "song_id", "artist_id"]
+    fact = spark.createDataFrame(keys, "start_time timestamp_ntz, user_id int, song_id string, artist_id string")
+    fact = fact.select(*[F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in FACT_COLUMNS])
+    made = {
+        "fact_songplay_rows": fact,
+        "dim_users": spark.createDataFrame([(1, "free"), (1, "paid"), (None, "free")], "user_id int, level string"),
+        "dim_songs": spark.createDataFrame([("S1", "A1"), ("S2", "A2"), ("S3", "A2"), ("S4", None)], "song_id string, artist_id string"),
+        "dim_artists": spark.createDataFrame([("A1", "x"), ("A1", "y"), (None, "z")], "artist_id string, name string"),
+        "dim_time": spark.createDataFrame([(day.replace(microsecond=1),)], "start_time timestamp_ntz"),
+    }
+    for name, rows in made.items():
+        monkeypatch.setattr(star, name, lambda *_, rows=rows: rows)
+    monkeypatch.setattr(jobs, "staged", lambda *_: (None, None))
+    checks = jobs.star_integrity_check(spark, "")
+    assert {r["check"]: r["rows"] for r in checks.collect()} == {
+        "fact_user": 2, "fact_song": 2, "fact_artist": 0, "fact_time": 4, "song_artist": 2,
+    }
+    # Times are compared as they are: as text they would fill most of what is moved.
+    assert "cast(start_time" not in checks._jdf.queryExecution().optimizedPlan().toString()
